@@ -255,3 +255,108 @@ def approx_monetary_quintiles(spark: SparkSession, root: str) -> DataFrame:
     ).select((F.lit(0.2) * (F.col("i") + 1)).cast("double").alias("p"), "value").select(
         F.round("p", 1).alias("p"), "value"
     )
+
+
+# -- sentiment -------------------------------------------------------------------
+
+def _product_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import sentiment
+    from saffron.sources import read_lexicon
+
+    return sentiment.product_sentiment(transactions(spark, root), read_lexicon(spark, root))
+
+
+def product_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return _product_sentiment(spark, root)
+
+
+def top_positive_items(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import sentiment
+
+    return sentiment.top_positive_items(_product_sentiment(spark, root), 10)
+
+
+def sentiment_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import sentiment
+
+    return sentiment.sentiment_label_counts(_product_sentiment(spark, root))
+
+
+# -- models ------------------------------------------------------------------------
+
+def model_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Where the model ``name`` fitted on the tables under ``root`` is kept.
+
+    The key covers the folder, its order_lines files and their row count,
+    so new data gets a new model while reruns on the same data reuse it.
+    """
+    import hashlib
+
+    from saffron.session import input_key, work_dir
+
+    lines = read_order_lines(spark, root)
+    signature = "|".join(sorted(lines.inputFiles())) + f"|{lines.count()}"
+    digest = hashlib.sha1(signature.encode()).hexdigest()[:12]
+    return work_dir(spark, "models", f"{input_key(root)}-{digest}", name)
+
+
+def _cancellation(spark: SparkSession, root: str):
+    from saffron.ml import cancellation
+
+    return cancellation.build_cancellation_model(
+        read_order_lines(spark, root), model_dir(spark, root, "cancellation")
+    )
+
+
+def cancellation_features(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.features import cancellation_features as features
+
+    return features(read_order_lines(spark, root))[0]
+
+
+def cancellation_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml import cancellation
+
+    feats = cancellation_features(spark, root)
+    return cancellation.split_counts(cancellation.holdout_split(feats))
+
+
+def cancellation_class_weights(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml import cancellation
+
+    split = cancellation.holdout_split(cancellation_features(spark, root))
+    return cancellation.class_weights(split.where(F.col("split") == "train"))
+
+
+def quantity_cancellation_auc(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.metrics import roc_auc
+
+    return roc_auc(cancellation_features(spark, root), "is_cancelled", "Quantity")
+
+
+def cancellation_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml import cancellation
+
+    cm, split = _cancellation(spark, root)
+    return cancellation.evaluation(split, cm)
+
+
+def cancellation_scores(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml import cancellation
+
+    cm, split = _cancellation(spark, root)
+    return cancellation.score(cm.model, split.where(F.col("split") == "test"), cm.categories)
+
+
+def cancellation_classification_report(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.metrics import classification_report
+
+    return classification_report(cancellation_scores(spark, root), "is_cancelled", "predicted")
+
+
+def cancellation_feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.metrics import ranked_importances
+
+    cm, _ = _cancellation(spark, root)
+    forest = cm.model.stages[-1]
+    return ranked_importances(spark, cm.features, forest.featureImportances.toArray().tolist(), 12)

@@ -376,3 +376,85 @@ SELECT month AS Month,
     CASE WHEN margin_pct IS NULL THEN 'N/A' ELSE printf('%.1f', margin_pct) || '%' END AS Margin,
     format('{:,}', orders) AS Orders, format('{:,}', items_sold) AS Items
 FROM f"""
+
+_SENTIMENT = _PRODUCTS + r""",
+names AS (SELECT DISTINCT Description FROM products),
+toks AS (
+    SELECT Description, t.pos, t.token FROM names,
+        LATERAL (SELECT generate_subscripts(a, 1) AS pos, unnest(a) AS token
+                 FROM (SELECT regexp_extract_all(lower(Description), '[\pL\pN'']+') AS a)) t
+),
+flagged AS (
+    SELECT *, coalesce(
+        list_has_any([lag(token, 1) OVER w, lag(token, 2) OVER w, lag(token, 3) OVER w], ['not', 'no', 'never'])
+        OR coalesce(suffix(lag(token, 1) OVER w, 'n''t'), false)
+        OR coalesce(suffix(lag(token, 2) OVER w, 'n''t'), false)
+        OR coalesce(suffix(lag(token, 3) OVER w, 'n''t'), false), false) AS negated
+    FROM toks WINDOW w AS (PARTITION BY Description ORDER BY pos)
+),
+sums AS (
+    SELECT f.Description, sum(l.valence * CASE WHEN negated THEN -0.74 ELSE 1 END) AS s
+    FROM flagged f JOIN sentiment_lexicon l ON l.token = f.token GROUP BY 1
+),
+scored AS (
+    SELECT p.*, round(coalesce(s / sqrt(s * s + 15), 0), 4) AS SentimentScore
+    FROM products p LEFT JOIN sums USING (Description)
+),
+product_sentiment AS (
+    SELECT Description, Category, total_revenue, total_qty AS total_sold, n_orders, avg_price, total_profit,
+        CASE WHEN trim(Description) = '' THEN 'Neutral'
+             WHEN SentimentScore >= 0.05 THEN 'Positive' WHEN SentimentScore <= -0.05 THEN 'Negative'
+             ELSE 'Neutral' END AS Sentiment,
+        SentimentScore
+    FROM scored
+)"""
+
+PRODUCT_SENTIMENT = "WITH" + _SENTIMENT + "\nSELECT * FROM product_sentiment"
+
+TOP_POSITIVE_ITEMS = "WITH" + _SENTIMENT + """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, Description, Category) AS INTEGER) AS rank,
+        Description, Category, total_revenue, SentimentScore
+    FROM product_sentiment WHERE Sentiment = 'Positive') WHERE rank <= 10"""
+
+SENTIMENT_LABEL_COUNTS = "WITH" + _SENTIMENT + """
+SELECT Sentiment, count(*) AS products FROM product_sentiment GROUP BY Sentiment"""
+
+_CANCEL_FEATURES = _PARSED + """,
+p AS (SELECT * FROM parsed WHERE ts IS NOT NULL),
+cats AS (SELECT list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS c FROM p),
+features AS (
+    SELECT CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
+        CAST(month(ts) AS INTEGER) AS month, CAST(CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+        CAST(CASE WHEN order_type = 'Delivery' THEN 1 ELSE 0 END AS INTEGER) AS OrderType_enc,
+        coalesce(quantity, 0) AS Quantity, coalesce(CAST(price_per_item AS DOUBLE), 0) AS price,
+        list_transform(cats.c, lambda v: CAST(CASE WHEN category = v THEN 1 ELSE 0 END AS INTEGER)) AS cat_onehot,
+        CAST(CASE WHEN cancelled = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS is_cancelled
+    FROM p, cats
+)"""
+
+CANCELLATION_FEATURES = "WITH" + _CANCEL_FEATURES + "\nSELECT * FROM features"
+
+_QUOTAS = _CANCEL_FEATURES + """,
+classes AS (SELECT is_cancelled, count(*) AS n_k FROM features GROUP BY 1),
+tot AS (SELECT sum(n_k) AS n, ceil(round(0.2 * sum(n_k), 9)) AS total FROM classes),
+shares AS (SELECT c.is_cancelled, c.n_k, t.total * c.n_k / t.n AS share, floor(t.total * c.n_k / t.n) AS fl, t.total
+           FROM classes c, tot t),
+ranked AS (SELECT *, row_number() OVER (ORDER BY share - fl DESC, is_cancelled) AS r,
+                  total - sum(fl) OVER () AS left_over FROM shares),
+quota AS (SELECT is_cancelled, n_k, CAST(fl + CASE WHEN r <= left_over THEN 1 ELSE 0 END AS BIGINT) AS test_rows FROM ranked)"""
+
+CANCELLATION_HOLDOUT_SPLIT = "WITH" + _QUOTAS + """
+SELECT * FROM (
+    SELECT is_cancelled, 'train' AS split, n_k - test_rows AS rows FROM quota
+    UNION ALL SELECT is_cancelled, 'test', test_rows FROM quota) WHERE rows > 0"""
+
+CANCELLATION_CLASS_WEIGHTS = "WITH" + _QUOTAS + """,
+train AS (SELECT is_cancelled, n_k - test_rows AS rows FROM quota WHERE n_k - test_rows > 0)
+SELECT is_cancelled, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM train"""
+
+QUANTITY_CANCELLATION_AUC = "WITH" + _CANCEL_FEATURES + """,
+g AS (SELECT Quantity AS q, sum(is_cancelled) AS pos, sum(1 - is_cancelled) AS neg FROM features GROUP BY 1),
+c AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY q ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM g),
+t AS (SELECT sum(pos) AS P, sum(neg) AS N, sum(pos * (neg_below + 0.5 * neg)) AS u FROM c)
+SELECT CASE WHEN P = 0 OR N = 0 THEN 0.5 ELSE u / (P * N) END AS auc, P AS positives, N AS negatives FROM t"""
