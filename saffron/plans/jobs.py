@@ -360,3 +360,80 @@ def cancellation_feature_importances(spark: SparkSession, root: str) -> DataFram
     cm, _ = _cancellation(spark, root)
     forest = cm.model.stages[-1]
     return ranked_importances(spark, cm.features, forest.featureImportances.toArray().tolist(), 12)
+
+
+def _forecaster(spark: SparkSession, root: str):
+    from saffron.ml import forecast
+
+    path = model_dir(spark, root, "forecast")
+    saved, split = forecast.build_forecast_model(daily_table(spark, root), path)
+    return saved, split, path
+
+
+def forecast_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml import forecast
+
+    saved, split, _ = _forecaster(spark, root)
+    return forecast.evaluation(saved, split)
+
+
+def forecast_feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.metrics import ranked_importances
+
+    saved, _, _ = _forecaster(spark, root)
+    gbt = saved.model.stages[-1]
+    return ranked_importances(spark, saved.features, gbt.featureImportances.toArray().tolist())
+
+
+def revenue_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    """Recursive forecast from the saved model (fitted first if there is none)."""
+    from saffron.ml import forecast
+    from saffron.ml.store import load_model
+
+    saved, _, path = _forecaster(spark, root)
+    saved = load_model(spark, path) or saved
+    trees = forecast.tree_arrays(spark, path, saved.model)
+    return forecast.recursive_forecast(daily_table(spark, root), trees, horizon)
+
+
+# -- clustering --------------------------------------------------------------------
+
+def rfm_cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.clustering import cluster_features
+
+    return cluster_features(rfm_orders(spark, root))[0]
+
+
+def _clusters(spark: SparkSession, root: str):
+    from saffron.ml import clustering
+
+    rfm_rows = rfm_orders(spark, root).checkpoint(eager=True)
+    path = model_dir(spark, root, "clustering")
+    result = clustering.load_clustering(spark, path)
+    if result is None:
+        result, features = clustering.cluster_orders(rfm_rows)
+        clustering.save_clustering(spark, result, path)
+    else:
+        features = clustering.cluster_features(rfm_rows)[0]
+    return result, clustering.label_orders(rfm_rows, features, result)
+
+
+def rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return _clusters(spark, root)[1]
+
+
+def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return _clusters(spark, root)[1].groupBy("Cluster").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def cluster_k_selection(spark: SparkSession, root: str) -> DataFrame:
+    result, _ = _clusters(spark, root)
+    rows = [(k, float(v), k == result.k) for k, v in sorted(result.silhouettes.items())]
+    return spark.createDataFrame(rows, "k int, silhouette double, chosen boolean")
+
+
+def rfm_lloyd_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.ml.clustering import cluster_features, fixed_start_clusters
+
+    features = cluster_features(rfm_orders(spark, root))[0].checkpoint(eager=True)
+    return fixed_start_clusters(features, "OrderID", 4, 100)

@@ -458,3 +458,12 @@ g AS (SELECT Quantity AS q, sum(is_cancelled) AS pos, sum(1 - is_cancelled) AS n
 c AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY q ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM g),
 t AS (SELECT sum(pos) AS P, sum(neg) AS N, sum(pos * (neg_below + 0.5 * neg)) AS u FROM c)
 SELECT CASE WHEN P = 0 OR N = 0 THEN 0.5 ELSE u / (P * N) END AS auc, P AS positives, N AS negatives FROM t"""
+
+RFM_CLUSTER_FEATURES = "WITH" + _RFM + """,
+raw AS (SELECT OrderID, CAST(Recency AS DOUBLE) AS r, ln(1 + Frequency) AS f, ln(1 + CAST(Monetary AS DOUBLE)) AS m FROM rfm),
+s AS (SELECT avg(r) AS mr, stddev_pop(r) AS sr, avg(f) AS mf, stddev_pop(f) AS sf, avg(m) AS mm, stddev_pop(m) AS sm FROM raw)
+SELECT OrderID,
+    (r - mr) / CASE WHEN sr = 0 OR sr IS NULL THEN 1 ELSE sr END AS recency_z,
+    (f - mf) / CASE WHEN sf = 0 OR sf IS NULL THEN 1 ELSE sf END AS frequency_z,
+    (m - mm) / CASE WHEN sm = 0 OR sm IS NULL THEN 1 ELSE sm END AS monetary_z
+FROM raw, s"""

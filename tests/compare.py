@@ -24,7 +24,7 @@ def _norm(v, places: int):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), places)
+        return float(v) if places is None else round(float(v), places)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -45,8 +45,9 @@ def _key(row):
 
 
 def normalize(rows, places: int = 6):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=_key)
+    """Rows with plain values, sorted by their values rounded to ``places``."""
+    pairs = [(tuple(_norm(v, places) for v in r), tuple(_norm(v, None) for v in r)) for r in rows]
+    return [raw for _, raw in sorted(pairs, key=lambda p: _key(p[0]))]
 
 
 def spark_rows(df):
