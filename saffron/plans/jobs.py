@@ -437,3 +437,68 @@ def rfm_lloyd_clusters(spark: SparkSession, root: str) -> DataFrame:
 
     features = cluster_features(rfm_orders(spark, root))[0].checkpoint(eager=True)
     return fixed_start_clusters(features, "OrderID", 4, 100)
+
+
+# -- per-request reports -------------------------------------------------------------
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.sources import read_report_requests
+
+    return read_report_requests(spark, root)
+
+
+def request_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_sales_kpis(_requests(spark, root), transactions(spark, root))
+
+
+def request_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_daily_trend(_requests(spark, root), transactions(spark, root))
+
+
+def request_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_monthly_summary(_requests(spark, root), transactions(spark, root))
+
+
+def request_top_items(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_top_items(_requests(spark, root), transactions(spark, root), 10)
+
+
+def request_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_heatmap(_requests(spark, root), transactions(spark, root))
+
+
+def request_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_category_revenue(_requests(spark, root), transactions(spark, root))
+
+
+def request_order_type_share(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_order_type_share(_requests(spark, root), transactions(spark, root))
+
+
+def request_product_kpis(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_product_kpis(_requests(spark, root), transactions(spark, root))
+
+
+def request_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's forecast steps; the recursion runs once, to the longest horizon."""
+    from saffron.operators import requests
+
+    reqs = _requests(spark, root)
+    longest = requests.normalize_requests(reqs).agg(F.max("horizon")).first()[0] or 30
+    return requests.request_forecast(reqs, revenue_forecast(spark, root, int(longest)))

@@ -467,3 +467,87 @@ SELECT OrderID,
     (f - mf) / CASE WHEN sf = 0 OR sf IS NULL THEN 1 ELSE sf END AS frequency_z,
     (m - mm) / CASE WHEN sm = 0 OR sm IS NULL THEN 1 ELSE sm END AS monetary_z
 FROM raw, s"""
+
+# Requests: brute force over clean lines, the plain statement of the filters.
+_REQUESTS = _CLEAN + """,
+req AS (
+    SELECT request_id, any_value(start_date) AS start_date, any_value(end_date) AS end_date,
+        any_value(CASE WHEN len(order_types) > 0 THEN order_types END) AS order_types,
+        any_value(CASE WHEN len(categories) > 0 THEN categories END) AS categories,
+        any_value(coalesce(horizon_days, 30)) AS horizon
+    FROM report_requests GROUP BY request_id
+),
+sel AS (
+    SELECT r.request_id, c.* FROM req r JOIN clean c
+      ON (r.start_date IS NULL OR c.date >= r.start_date) AND (r.end_date IS NULL OR c.date <= r.end_date)
+     AND (r.order_types IS NULL OR coalesce(list_contains(r.order_types, c.OrderType), false))
+     AND (r.categories IS NULL OR coalesce(list_contains(r.categories, c.Category), false))
+)"""
+
+REQUEST_SALES_KPIS = "WITH" + _REQUESTS + """,
+k AS (
+    SELECT r.request_id, count(s.request_id) AS lines, coalesce(sum(s.line_revenue), 0) AS revenue,
+        coalesce(sum(s.profit), 0) AS profit, count(DISTINCT s.OrderID) AS orders,
+        coalesce(sum(s.Quantity), 0) AS items_sold
+    FROM req r LEFT JOIN sel s ON s.request_id = r.request_id GROUP BY r.request_id
+)
+SELECT request_id, lines, revenue, profit, orders,
+    CASE WHEN orders > 0 THEN CAST(revenue AS DOUBLE) / orders ELSE 0 END AS revenue_per_order,
+    CASE WHEN revenue <= 0 THEN 0 ELSE 100.0 * CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct,
+    items_sold
+FROM k"""
+
+REQUEST_DAILY_TREND = "WITH" + _REQUESTS + """
+SELECT request_id, date, coalesce(sum(line_revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit,
+    count(DISTINCT OrderID) AS n_orders
+FROM sel GROUP BY 1, 2"""
+
+REQUEST_MONTHLY_SUMMARY = "WITH" + _REQUESTS + """,
+m AS (
+    SELECT request_id, strftime(date, '%Y-%m') AS month, coalesce(sum(line_revenue), 0) AS revenue,
+        coalesce(sum(profit), 0) AS profit, coalesce(sum(cost), 0) AS cost,
+        count(DISTINCT OrderID) AS orders, coalesce(sum(Quantity), 0) AS items_sold
+    FROM sel GROUP BY 1, 2
+)
+SELECT request_id, month, revenue, profit, cost, """ + _MARGIN.format(p="profit", r="revenue") + """ AS margin_pct,
+    orders, items_sold FROM m"""
+
+REQUEST_TOP_ITEMS = "WITH" + _REQUESTS + """,
+i AS (
+    SELECT request_id, Description, coalesce(sum(line_revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit,
+        count(DISTINCT OrderID) AS orders, coalesce(sum(Quantity), 0) AS quantity
+    FROM sel WHERE Description IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM (
+    SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY revenue DESC, Description) AS INTEGER) AS rank,
+        Description, revenue, profit, orders, quantity FROM i) WHERE rank <= 10"""
+
+REQUEST_HEATMAP = "WITH" + _REQUESTS + """,
+d AS (SELECT DISTINCT request_id, day_of_week FROM sel),
+h AS (SELECT DISTINCT request_id, hour FROM sel),
+c AS (SELECT request_id, day_of_week, hour, sum(line_revenue) AS revenue FROM sel GROUP BY 1, 2, 3)
+SELECT d.request_id, d.day_of_week, h.hour, coalesce(c.revenue, 0) AS revenue
+FROM d JOIN h ON h.request_id = d.request_id
+LEFT JOIN c ON c.request_id = d.request_id AND c.day_of_week = d.day_of_week AND c.hour = h.hour"""
+
+REQUEST_CATEGORY_REVENUE = "WITH" + _REQUESTS + """
+SELECT request_id, Category, coalesce(sum(line_revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit,
+    count(DISTINCT OrderID) AS orders, coalesce(sum(Quantity), 0) AS qty
+FROM sel WHERE Category IS NOT NULL GROUP BY 1, 2"""
+
+REQUEST_ORDER_TYPE_SHARE = "WITH" + _REQUESTS + """,
+t AS (SELECT request_id, OrderType, coalesce(sum(line_revenue), 0) AS revenue FROM sel WHERE OrderType IS NOT NULL GROUP BY 1, 2)
+SELECT request_id, OrderType, revenue,
+    CASE WHEN sum(revenue) OVER (PARTITION BY request_id) = 0 THEN NULL
+         ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY request_id) AS DOUBLE) END AS share
+FROM t"""
+
+REQUEST_PRODUCT_KPIS = "WITH" + _PRODUCTS.replace("WHERE cancelled = 'No' AND ts IS NOT NULL", "WHERE cancelled = 'No' AND ts IS NOT NULL") + """,
+req AS (
+    SELECT request_id, any_value(CASE WHEN len(categories) > 0 THEN categories END) AS categories
+    FROM report_requests GROUP BY request_id
+)
+SELECT r.request_id, count(p.Category) AS products, coalesce(sum(p.total_revenue), 0) AS revenue,
+    coalesce(sum(p.total_profit), 0) AS profit, coalesce(sum(p.total_qty), 0) AS quantity
+FROM req r LEFT JOIN products p ON r.categories IS NULL OR list_contains(r.categories, p.Category)
+GROUP BY r.request_id"""
