@@ -502,3 +502,15 @@ def request_forecast(spark: SparkSession, root: str) -> DataFrame:
     reqs = _requests(spark, root)
     longest = requests.normalize_requests(reqs).agg(F.max("horizon")).first()[0] or 30
     return requests.request_forecast(reqs, revenue_forecast(spark, root, int(longest)))
+
+
+# -- the analytics store --------------------------------------------------------------
+
+def build_analytics_store(spark: SparkSession, root: str) -> DataFrame:
+    """Build the store for the tables under ``root`` (skipped when complete)."""
+    from saffron.plans.store import build_tables
+    from saffron.session import input_key, work_dir
+    from saffron.sources import read_lexicon
+
+    store = work_dir(spark, "stores", input_key(root))
+    return build_tables(spark, read_order_lines(spark, root), read_lexicon(spark, root), store)
