@@ -47,9 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+# Session setting that moves saved models, stores and stream state elsewhere.
+WORK_DIR_KEY = "saffron.workDir"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared folder, e.g. ``work_dir(spark, 'models')``."""
-    return "/".join([shared_dir(spark), "saffron", *parts])
+    """A sub-folder of the job folder, e.g. ``work_dir(spark, 'models')``.
+
+    The job folder is ``saffron.workDir`` when the session sets it, else
+    ``saffron`` under the shared checkpoint folder.
+    """
+    base = spark.conf.get(WORK_DIR_KEY, None) or f"{shared_dir(spark)}/saffron"
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def input_key(root: str) -> str:
