@@ -12,8 +12,8 @@ replays an interrupted one with exactly the same files.
 * :func:`stream_daily_revenue` keeps a daily table current.  Distinct
   order counts are not additive, so each batch writes its per-(date,
   order) partial sums under its batch id (an idempotent overwrite), then
-  recomputes only the dates the batch touched from all partials of those
-  dates.  Lines arriving weeks late simply touch an old date again.
+  recomputes only the months the batch touched from all partials of those
+  months.  Lines arriving weeks late simply touch an old month again.
 """
 
 from __future__ import annotations
@@ -63,37 +63,48 @@ def run_transactions(spark: SparkSession, landing: str, table: str, checkpoint:
 
 
 def _daily_batch(parts: str, daily: str):
+    """The per-batch update of the daily table (idempotent for a replayed batch id).
+
+    Partials and the daily table are partitioned by month, so a batch
+    rewrites only the months it touched and the folder count stays small.
+    """
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = clean_transactions(batch).groupBy("date", "OrderID").agg(
-            F.sum("line_revenue").alias("revenue"),
-            F.sum("profit").alias("profit"),
-            F.sum("Quantity").alias("quantity"),
-        )
-        (
-            partial.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch_id")
-            .parquet(parts)
-        )
-        touched = [r["date"] for r in spark.read.parquet(parts).where(F.col("batch_id") == batch_id)
-                   .select("date").distinct().collect()]
-        if not touched:
-            return
-        rows = spark.read.parquet(parts).where(F.col("date").isin(touched))
-        days = rows.groupBy("date").agg(
-            zero_money(F.sum("revenue")).alias("revenue"),
-            zero_money(F.sum("profit")).alias("profit"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-            F.count_distinct("OrderID").alias("n_orders"),
-        )
-        (
-            days.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(daily)
+        partial = (
+            clean_transactions(batch)
+            .groupBy("date", "OrderID")
+            .agg(
+                F.sum("line_revenue").alias("revenue"),
+                F.sum("profit").alias("profit"),
+                F.sum("Quantity").alias("quantity"),
+            )
+            .withColumn("month", F.date_format("date", "yyyy-MM"))
+            .persist()
         )
+        touched = [r["month"] for r in partial.select("month").distinct().collect()]
+        if touched:
+            (
+                partial.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month", "batch_id")
+                .parquet(parts)
+            )
+            rows = spark.read.parquet(parts).where(F.col("month").isin(touched))
+            days = rows.groupBy("month", "date").agg(
+                zero_money(F.sum("revenue")).alias("revenue"),
+                zero_money(F.sum("profit")).alias("profit"),
+                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+                F.count_distinct("OrderID").alias("n_orders"),
+            )
+            (
+                days.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month")
+                .parquet(daily)
+            )
+        partial.unpersist()
 
     return apply
 
