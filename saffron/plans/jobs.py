@@ -514,3 +514,23 @@ def build_analytics_store(spark: SparkSession, root: str) -> DataFrame:
 
     store = work_dir(spark, "stores", input_key(root))
     return build_tables(spark, read_order_lines(spark, root), read_lexicon(spark, root), store)
+
+
+def published_lexicon_item_sentiment(spark: SparkSession, root: str, lexicon_root: str | None = None) -> DataFrame:
+    """Product rows scored with the full valence-aware rule set.
+
+    The lexicon is ``sentiment_lexicon`` under ``lexicon_root`` (default:
+    ``root``); point it at a folder holding the published lexicon to score
+    with that.
+    """
+    from saffron.operators.sentiment import sentiment_label
+    from saffron.operators.valence import score_valence
+    from saffron.sources import read_lexicon
+
+    prods = products_table(spark, root).withColumnRenamed("total_qty", "total_sold")
+    scores = score_valence(prods, "Description", read_lexicon(spark, lexicon_root or root))
+    score = F.coalesce(F.col("SentimentScore"), F.lit(0.0))
+    return prods.join(scores, "Description", "left").select(
+        "Description", "Category", "total_revenue", "total_sold", "n_orders", "avg_price", "total_profit",
+        sentiment_label(score, "Description").alias("Sentiment"), score.alias("SentimentScore"),
+    )
