@@ -551,3 +551,36 @@ SELECT r.request_id, count(p.Category) AS products, coalesce(sum(p.total_revenue
     coalesce(sum(p.total_profit), 0) AS profit, coalesce(sum(p.total_qty), 0) AS quantity
 FROM req r LEFT JOIN products p ON r.categories IS NULL OR list_contains(r.categories, p.Category)
 GROUP BY r.request_id"""
+
+RECURSIVE_MEAN_FORECAST = "WITH RECURSIVE" + _DAILY + """,
+tail AS (
+    SELECT list(CAST(revenue AS DOUBLE) ORDER BY date) AS v, max(date) AS last
+    FROM (SELECT date, revenue FROM daily ORDER BY date DESC LIMIT 7)
+),
+r(step, v, pred) AS (
+    SELECT 0, v, CAST(NULL AS DOUBLE) FROM tail WHERE last IS NOT NULL
+    UNION ALL
+    SELECT step + 1, list_append(v, greatest(list_avg(v[-7:]), 0)), greatest(list_avg(v[-7:]), 0)
+    FROM r WHERE step < 30
+)
+SELECT CAST(step AS INTEGER) AS step, CAST(last + step * INTERVAL 1 DAY AS DATE) AS date,
+    ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][isodow(last + step * INTERVAL 1 DAY)] AS day_name,
+    pred AS revenue
+FROM r, tail WHERE step > 0"""
+
+# The streams end with exactly the batch results.
+STREAM_CLEAN_TRANSACTIONS = CLEAN_TRANSACTIONS
+STREAM_DAILY_REVENUE = DAILY_SALES
+
+BUILD_ANALYTICS_STORE = "WITH" + _RFM + """,
+prod AS (SELECT DISTINCT Description, Category FROM clean WHERE Description IS NOT NULL AND Category IS NOT NULL)
+SELECT 'transactions' AS name, 'table' AS kind, (SELECT count(*) FROM clean) AS rows
+UNION ALL SELECT 'rfm', 'table', (SELECT count(*) FROM rfm)
+UNION ALL SELECT 'daily_timeseries', 'table', (SELECT count(DISTINCT date) FROM clean)
+UNION ALL SELECT 'products', 'table', (SELECT count(*) FROM prod)
+UNION ALL SELECT 'category_revenue', 'table', (SELECT count(DISTINCT Category) FROM clean)
+UNION ALL SELECT 'ordertype_revenue', 'table', (SELECT count(DISTINCT OrderType) FROM clean)
+UNION ALL SELECT 'product_sentiment', 'table', (SELECT count(*) FROM prod)
+UNION ALL SELECT 'forecast_model', 'model', NULL
+UNION ALL SELECT 'clustering_model', 'model', NULL
+UNION ALL SELECT 'cancellation_model', 'model', NULL"""
