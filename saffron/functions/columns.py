@@ -16,9 +16,6 @@ DAY_SHORT_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 # Short month labels, January first.
 MONTH_SHORT_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# Day-first sale stamp: day/month/four-digit-year hour:minute, one or two
-# digits for day, month, hour and minute, nothing before or after.
-SALE_STAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,26 +25,45 @@ def _col(c: Column | str) -> Column:
 def sale_timestamp(sale_date: Column | str, sale_time: Column | str) -> Column:
     """Parse ``sale_date + ' ' + sale_time`` day first into a timestamp_ntz.
 
-    Non-matching text, impossible dates or times (31/02, 24:00) and null
-    parts give null.  No time zone is involved, so a daylight-saving gap
-    cannot move a time.
-    """
-    text = F.concat(_col(sale_date), F.lit(" "), _col(sale_time))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SALE_STAMP_PATTERN, i).try_cast("int")
+    The date must be day/month/four-digit-year and the time hour:minute,
+    with one or two digits for day, month, hour and minute and nothing
+    else; impossible dates or times (31/02, 24:00) and null parts give
+    null.  No time zone is involved, so a daylight-saving gap cannot move a
+    time.
 
+    No regular expression and no failing cast is evaluated: deleting the
+    digits must leave exactly ``//`` and ``:``, each field must have the
+    right length, and only then are the fields (cut with
+    ``substring_index``) cast and assembled.
+    """
+    d, t = _col(sale_date), _col(sale_time)
+    day = F.substring_index(d, "/", 1)
+    month = F.substring_index(F.substring_index(d, "/", 2), "/", -1)
+    year = F.substring_index(d, "/", -1)
+    hour = F.substring_index(t, ":", 1)
+    minute = F.substring_index(t, ":", -1)
+
+    def short(c: Column) -> Column:
+        return F.length(c).between(1, 2)
+
+    shape = (F.translate(d, "0123456789", "") == F.lit("//")) & (F.translate(t, "0123456789", "") == F.lit(":")) \
+        & short(day) & short(month) & (F.length(year) == 4) & short(hour) & short(minute)
     return F.when(
-        text.rlike(SALE_STAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        shape,
+        F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                 hour.cast("int"), minute.cast("int"), F.lit(0)),
     )
 
 
+# Characters Java's \s class treats as white space.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def normalize_order_id(c: Column | str, prefix: str = "RES_ORD_") -> Column:
     """Order number from an exported id: drop every prefix and every '.0',
     then leading and trailing white space (tabs included); null stays null."""
     stripped = F.replace(F.replace(_col(c), F.lit(prefix), F.lit("")), F.lit(".0"), F.lit(""))
-    return F.regexp_replace(stripped, r"^\s+|\s+$", "")
+    return F.btrim(stripped, F.lit(WHITESPACE))
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
