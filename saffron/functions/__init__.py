@@ -19,6 +19,7 @@ from saffron.functions.columns import (
     round_half_even,
     safe_ratio,
     sale_timestamp,
+    truncate_text,
     zero_money,
 )
 
@@ -41,5 +42,6 @@ __all__ = [
     "round_half_even",
     "safe_ratio",
     "sale_timestamp",
+    "truncate_text",
     "zero_money",
 ]

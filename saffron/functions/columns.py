@@ -164,3 +164,8 @@ def format_percent(c: Column | str, places: int = 1, missing: str = "N/A") -> Co
     return F.when(x.isNull(), F.lit(missing)).otherwise(
         F.concat(F.format_string(f"%.{places}f", round_half_even(x.cast("double"), places)), F.lit("%"))
     )
+
+
+def truncate_text(c: Column | str, n: int = 40) -> Column:
+    """At most the first ``n`` characters, for short labels of long item names."""
+    return F.substring(_col(c), 1, n)

@@ -277,3 +277,8 @@ def formatted_monthly_report(monthly: DataFrame) -> DataFrame:
         format_count("orders").alias("Orders"),
         format_count("items_sold").alias("Items"),
     )
+
+
+def preview(df: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` rows of a frame, for a quick look at an input."""
+    return df.limit(n)
