@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saffron.functions import margin_pct, safe_ratio, zero_money
+from saffron.functions import margin_pct, zero_money
 from saffron.operators.sales import add_share
 
 PRODUCT_COLUMNS = ["Description", "Category", "total_revenue", "total_qty", "n_orders", "avg_price", "total_profit"]
@@ -173,7 +173,6 @@ __all__ = [
     "product_kpis",
     "product_listing",
     "product_summary",
-    "safe_ratio",
     "star_items",
     "top_category",
     "top_products",
