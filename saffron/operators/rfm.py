@@ -43,7 +43,8 @@ def rfm_metrics(tx: DataFrame, entity: str = "OrderID", snapshot: _dt.datetime |
             zero_money(F.sum("line_revenue")).alias("Monetary"),
         )
     )
-    snap_lit = F.lit(snap).cast("timestamp_ntz")
+    # from text, so no time zone (of the session or of Python) can shift it
+    snap_lit = F.lit(snap.isoformat(sep=" ") if snap is not None else None).cast("timestamp_ntz")
     return per.select(
         entity,
         elapsed_days("OrderDate", snap_lit).cast("long").alias("Recency"),

@@ -15,6 +15,13 @@ def test_recency_counts_whole_days(spark):
             line(order_id="RES_ORD_2.0", sale_date="02/01/2023", sale_time="10:00")]
     m = {r.OrderID: r.Recency for r in rfm.rfm_metrics(clean_transactions(lines_df(spark, rows))).collect()}
     assert m == {"1": 1, "2": 1}
+    # a session time zone far from the Python process's must not move the snapshot
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        m = {r.OrderID: r.Recency for r in rfm.rfm_metrics(clean_transactions(lines_df(spark, rows))).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert m == {"1": 1, "2": 1}
 
 
 def test_frequency_counts_named_lines(spark):
