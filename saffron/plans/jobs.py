@@ -15,6 +15,26 @@ from saffron.operators import cleaning, products, rfm, sales, timeseries
 from saffron.sources import read_order_lines
 
 
+def output_dir(spark: SparkSession, root: str) -> str:
+    """Where the jobs for the tables under ``root`` write their own tables."""
+    from saffron.session import input_key, work_dir
+
+    return work_dir(spark, "tables", input_key(root))
+
+
+def _stored(spark: SparkSession, df: DataFrame, root: str, name: str,
+            partition_by: list[str] | None = None, csv: bool = False) -> DataFrame:
+    """Replace table ``name`` in the output folder (optionally with a CSV export) and read it back."""
+    from saffron.sources import export_csv, read_table, write_table
+
+    out = output_dir(spark, root)
+    write_table(df, out, name, partition_by)
+    stored = read_table(spark, out, name).select(*df.columns)
+    if csv:
+        export_csv(stored, f"{out}/exports/{name}_csv")
+    return stored
+
+
 def transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean transactions of the order lines under ``root``."""
     return cleaning.clean_transactions(read_order_lines(spark, root))
@@ -36,11 +56,17 @@ def rfm_orders(spark: SparkSession, root: str) -> DataFrame:
 # -- cleaning and audits -----------------------------------------------------
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return transactions(spark, root)
+    """The transactions table, written (replacing any earlier one) partitioned by year."""
+    return _stored(spark, transactions(spark, root), root, "transactions", ["year"])
 
 
 def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.outcome_counts(cleaning.line_outcome(read_order_lines(spark, root)))
+    """Lines per outcome; rejected lines go to the quarantine table with their outcome."""
+    from saffron.sources import write_table
+
+    classified = cleaning.line_outcome(read_order_lines(spark, root))
+    write_table(cleaning.rejected_lines(classified), output_dir(spark, root), "order_lines_quarantine")
+    return cleaning.outcome_counts(classified)
 
 
 def intake_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -114,19 +140,30 @@ def formatted_monthly_report(spark: SparkSession, root: str) -> DataFrame:
 # -- products ------------------------------------------------------------------
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
-    return products_table(spark, root)
+    """The products table (written)."""
+    return _stored(spark, products_table(spark, root), root, "products")
 
 
-def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+def _category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return products.category_revenue(transactions(spark, root))
 
 
+def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The category_revenue table (written)."""
+    return _stored(spark, _category_revenue(spark, root), root, "category_revenue")
+
+
 def order_type_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return products.order_type_revenue(transactions(spark, root))
+    """The ordertype_revenue table (written without the share) and the share."""
+    table = products.order_type_revenue(transactions(spark, root))
+    stored = _stored(spark, table.drop("share"), root, "ordertype_revenue")
+    from saffron.operators.sales import add_share
+
+    return add_share(stored, "revenue")
 
 
 def category_margins(spark: SparkSession, root: str) -> DataFrame:
-    return products.category_margins(category_revenue(spark, root))
+    return products.category_margins(_category_revenue(spark, root))
 
 
 def product_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +191,7 @@ def product_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category(spark: SparkSession, root: str) -> DataFrame:
-    return products.top_category(category_revenue(spark, root))
+    return products.top_category(_category_revenue(spark, root))
 
 
 def star_items(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +201,8 @@ def star_items(spark: SparkSession, root: str) -> DataFrame:
 # -- daily series ----------------------------------------------------------------
 
 def daily_timeseries(spark: SparkSession, root: str) -> DataFrame:
-    return daily_table(spark, root)
+    """The daily_timeseries table, written and exported as CSV with a header."""
+    return _stored(spark, daily_table(spark, root), root, "daily_timeseries", csv=True)
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +305,8 @@ def _product_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return _product_sentiment(spark, root)
+    """The product_sentiment table, written and exported as CSV with a header."""
+    return _stored(spark, _product_sentiment(spark, root), root, "product_sentiment", csv=True)
 
 
 def top_positive_items(spark: SparkSession, root: str) -> DataFrame:
@@ -309,6 +348,17 @@ def _cancellation(spark: SparkSession, root: str):
 
 
 def cancellation_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows; the sorted category list is saved beside the model."""
+    from saffron.ml.features import cancellation_features as features
+    from saffron.ml.store import save_metadata
+
+    rows, categories = features(read_order_lines(spark, root))
+    save_metadata(spark, model_dir(spark, root, "cancellation_categories"), [f"cat_{c}" for c in categories], {},
+                  {"categories": "\u0001".join(categories)})
+    return rows
+
+
+def _cancellation_rows(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml.features import cancellation_features as features
 
     return features(read_order_lines(spark, root))[0]
@@ -317,21 +367,21 @@ def cancellation_features(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml import cancellation
 
-    feats = cancellation_features(spark, root)
+    feats = _cancellation_rows(spark, root)
     return cancellation.split_counts(cancellation.holdout_split(feats))
 
 
 def cancellation_class_weights(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml import cancellation
 
-    split = cancellation.holdout_split(cancellation_features(spark, root))
+    split = cancellation.holdout_split(_cancellation_rows(spark, root))
     return cancellation.class_weights(split.where(F.col("split") == "train"))
 
 
 def quantity_cancellation_auc(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml.metrics import roc_auc
 
-    return roc_auc(cancellation_features(spark, root), "is_cancelled", "Quantity")
+    return roc_auc(_cancellation_rows(spark, root), "is_cancelled", "Quantity")
 
 
 def cancellation_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
@@ -399,9 +449,16 @@ def revenue_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataF
 # -- clustering --------------------------------------------------------------------
 
 def rfm_cluster_features(spark: SparkSession, root: str) -> DataFrame:
-    from saffron.ml.clustering import cluster_features
+    """Standardised features; the means and deviations are saved with the clustering model."""
+    import json
+
+    from saffron.ml.clustering import FEATURES, cluster_features
+    from saffron.ml.store import save_metadata
 
-    return cluster_features(rfm_orders(spark, root))[0]
+    features, stats = cluster_features(rfm_orders(spark, root))
+    save_metadata(spark, model_dir(spark, root, "clustering_scaler"), FEATURES, {},
+                  {"scaler": json.dumps({k: list(v) for k, v in stats.items()})})
+    return features
 
 
 def _clusters(spark: SparkSession, root: str):
@@ -419,7 +476,8 @@ def _clusters(spark: SparkSession, root: str):
 
 
 def rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return _clusters(spark, root)[1]
+    """The rfm table with Cluster (written); the clustering model and scaler are saved."""
+    return _stored(spark, _clusters(spark, root)[1], root, "rfm")
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
