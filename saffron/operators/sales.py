@@ -162,20 +162,32 @@ def revenue_by_hour(tx: DataFrame) -> DataFrame:
     return tx.groupBy("hour").agg(_money_sum("line_revenue", "revenue"))
 
 
-def revenue_heatmap(tx: DataFrame) -> DataFrame:
-    """Weekday x hour revenue over the observed weekdays and hours; empty cells 0.
+def complete_grid(cells: DataFrame, keys: list[str], row: str, col: str, value: str) -> DataFrame:
+    """Fill a row x column grid over the observed row and column values, empty cells 0.
 
-    The grid is built from the two observed value sets (at most 7 and 24
-    values) and left-joined to the aggregated cells, so no line is joined.
+    ``cells`` holds at most one value per (keys, row, col); each key's cells
+    (at most 7 x 24 for a weekday-hour matrix) are collected into one map,
+    and the grid is exploded from its distinct rows and columns and looked
+    up in that map, so no join is needed.
     """
-    cells = tx.groupBy("day_of_week", "hour").agg(F.sum("line_revenue").alias("revenue"))
-    axes = cells.agg(F.collect_set("day_of_week").alias("days"), F.collect_set("hour").alias("hours"))
-    grid = axes.select(F.explode("days").alias("day_of_week"), "hours").select(
-        "day_of_week", F.explode("hours").alias("hour")
+    packed = cells.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct(row, col), value))).alias("_m"),
+        F.array_distinct(F.collect_list(row)).alias("_rows"),
+        F.array_distinct(F.collect_list(col)).alias("_cols"),
     )
-    return grid.join(cells, ["day_of_week", "hour"], "left").select(
-        "day_of_week", "hour", zero_money(F.col("revenue")).alias("revenue")
+    grid = packed.select(*keys, "_m", "_cols", F.explode("_rows").alias(row)).select(
+        *keys, "_m", row, F.explode("_cols").alias(col)
     )
+    return grid.select(
+        *keys, row, col,
+        zero_money(F.element_at("_m", F.struct(F.col(row), F.col(col)))).alias(value),
+    )
+
+
+def revenue_heatmap(tx: DataFrame) -> DataFrame:
+    """Weekday x hour revenue over the observed weekdays and hours; empty cells 0."""
+    cells = tx.groupBy("day_of_week", "hour").agg(F.sum("line_revenue").alias("revenue"))
+    return complete_grid(cells, [], "day_of_week", "hour", "revenue")
 
 
 def top_items(tx: DataFrame, k: int = 10) -> DataFrame:
