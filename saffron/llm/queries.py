@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, language, quality, simhash
+from saffron.llm import bpe, contamination, language, lines, pii, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,25 @@ def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from the labels of three quarters of them."""
     return quality.rated(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each document that holds at least four fifths of a benchmark item, with the item."""
+    return contamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    return lines.without_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data and secrets in every document."""
+    found = pii.with_spans(_table(spark, root, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "secret")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts[:4], _digest(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])
