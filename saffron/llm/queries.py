@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, contamination, language, lines, pii, quality, simhash
+from saffron.llm import bpe, contamination, language, lines, pii, quality, simhash, tokenfiles
+from saffron.session import shared_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,6 +72,17 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("spans", lambda s: s["kind"] != "secret")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    counts = [count(kind) for kind in pii.KINDS]
     return found.select("doc_id", *counts[:4], _digest(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])
+
+
+def token_files_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the byte-level BPE ids of all documents to compressed files, and read each document's place and ids back."""
+    path = f"{shared_dir(spark)}/llm/tokens-{uuid.uuid4().hex}"
+    tokenfiles.write_token_files(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
