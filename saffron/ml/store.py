@@ -41,10 +41,9 @@ def save_metadata(spark: SparkSession, path: str, features: list[str], metrics:
 
 def load_metadata(spark: SparkSession, path: str) -> tuple[list[str], dict[str, float], dict[str, str]] | None:
     meta_path = f"{path}/metadata"
-    try:
-        rows = spark.read.schema(METADATA_SCHEMA).json(meta_path).collect()
-    except Exception:
+    if not path_exists_dir(spark, meta_path):
         return None
+    rows = spark.read.schema(METADATA_SCHEMA).json(meta_path).collect()
     if not rows:
         return None
     r = rows[0]

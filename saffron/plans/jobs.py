@@ -29,7 +29,7 @@ def _stored(spark: SparkSession, df: DataFrame, root: str, name: str,
 
     out = output_dir(spark, root)
     write_table(df, out, name, partition_by)
-    stored = read_table(spark, out, name).select(*df.columns)
+    stored = read_table(spark, out, name, df.schema).select(*df.columns)
     if csv:
         export_csv(stored, f"{out}/exports/{name}_csv")
     return stored
@@ -252,7 +252,7 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rfm_kpis(rfm_orders(spark, root))
+    return rfm.rfm_kpis(rfm.rfm_metrics(transactions(spark, root)))
 
 
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +272,7 @@ def rfm_total_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recency_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return sales.histogram(rfm_orders(spark, root), "Recency", 50)
+    return sales.histogram(rfm.rfm_metrics(transactions(spark, root)), "Recency", 50)
 
 
 def rfm_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -326,15 +326,16 @@ def sentiment_label_counts(spark: SparkSession, root: str) -> DataFrame:
 def model_dir(spark: SparkSession, root: str, name: str) -> str:
     """Where the model ``name`` fitted on the tables under ``root`` is kept.
 
-    The key covers the folder, its order_lines files and their row count,
-    so new data gets a new model while reruns on the same data reuse it.
+    The key covers the folder and the name, size and time of its order_lines
+    files, so changed data gets a new model and reruns reuse the old one.
     """
     import hashlib
 
     from saffron.session import input_key, work_dir
 
     lines = read_order_lines(spark, root)
-    signature = "|".join(sorted(lines.inputFiles())) + f"|{lines.count()}"
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    signature = "|".join(sorted(":".join(map(str, f)) for f in files))
     digest = hashlib.sha1(signature.encode()).hexdigest()[:12]
     return work_dir(spark, "models", f"{input_key(root)}-{digest}", name)
 
@@ -455,7 +456,7 @@ def rfm_cluster_features(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml.clustering import FEATURES, cluster_features
     from saffron.ml.store import save_metadata
 
-    features, stats = cluster_features(rfm_orders(spark, root))
+    features, stats = cluster_features(rfm.rfm_metrics(transactions(spark, root)))
     save_metadata(spark, model_dir(spark, root, "clustering_scaler"), FEATURES, {},
                   {"scaler": json.dumps({k: list(v) for k, v in stats.items()})})
     return features
@@ -493,7 +494,7 @@ def cluster_k_selection(spark: SparkSession, root: str) -> DataFrame:
 def rfm_lloyd_clusters(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml.clustering import cluster_features, fixed_start_clusters
 
-    features = cluster_features(rfm_orders(spark, root))[0].checkpoint(eager=True)
+    features = cluster_features(rfm.rfm_metrics(transactions(spark, root)))[0].checkpoint(eager=True)
     return fixed_start_clusters(features, "OrderID", 4, 100)
 
 

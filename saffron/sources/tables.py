@@ -122,9 +122,9 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a table written by :func:`write_table`."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a table written by :func:`write_table`; a partitioned one without rows needs its schema."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{root.rstrip('/')}/{name}")
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
