@@ -105,13 +105,12 @@ def fit_quality(rows: DataFrame, width: float = 3.0, ridge: float = 1e-3, seed:
     scores 1.
     """
     rows = rows.where("label is not null").select("statistics", F.col("label").cast("double"), "fold")
-    vector = array_to_vector("statistics")
-    summary = rows.agg(Summarizer.metrics("mean", "std", "count").summary(vector).alias("s"), F.count("*").alias("n")).first()
     size, random = len(statistics("")), np.random.default_rng(seed)
     waves, phase = random.normal(0, 1 / width, (size, FEATURES)), random.uniform(0, 2 * np.pi, FEATURES)
-    if not summary.n:
+    if rows.isEmpty():
         return QualityModel(np.zeros(size), np.ones(size), waves, phase)
-    model = QualityModel(summary.s.mean.toArray(), np.maximum(summary.s.std.toArray(), 1e-6), waves, phase)
+    summary = rows.agg(Summarizer.metrics("mean", "std").summary(array_to_vector("statistics")).alias("s")).first().s
+    model = QualityModel(summary.mean.toArray(), np.maximum(summary.std.toArray(), 1e-6), waves, phase)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
