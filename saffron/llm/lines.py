@@ -34,20 +34,13 @@ def _halves(words: Column) -> Column:
     def keys(tokens: Column) -> Column:
         sizes = [F.floor(F.size(tokens) / 2).cast("int"), F.floor((F.size(tokens) - 1) / 2).cast("int")]
         return F.array_distinct(F.array(*(
-            F.xxhash64(F.lit(side), m, F.array_join(F.slice(tokens, 1 if side else -m, m), " "))
-            for m in sizes for side in (0, 1))))
+            F.xxhash64(F.lit(side), m, F.slice(tokens, 1 if side else -m, m)) for m in sizes for side in (0, 1))))
     return F.when(F.size(words) >= SHORTEST - 1, bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _without(words: Column, place: Column) -> Column:
-    return F.concat(F.slice(words, 1, place), F.slice(words, place + 2, F.size(words)))
-
-
-def one_word_apart(a: Column, b: Column) -> Column:
-    """Whether two arrays of words differ by one word at most."""
-    return (F.abs(F.size(a) - F.size(b)) <= 1) & F.exists(
-        F.sequence(F.lit(0), F.greatest(F.size(a), F.size(b)) - 1),
-        lambda i: (_without(a, i) == _without(b, i)) | (_without(a, i) == b) | (a == _without(b, i)))
+    """The words without the one at ``place``; all of them if that is -1."""
+    return F.when(place < 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(place, F.lit(0))), F.slice(words, place + 2, F.size(words))))
 
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
@@ -56,24 +49,25 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> Da
     shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("half")
     by_doc = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy(F.col("at.doc").alias(key)).agg(
         F.collect_list("at.line").alias("_lines"))
-    chosen = docs.select(key, text).join(by_doc, key).select(key, F.explode(bound(
+    chosen = docs.select(key, text).join(by_doc.hint("shuffle_hash"), key).select(key, F.explode(bound(
         F.split(text, "\n"), lambda every: F.transform("_lines", lambda n: F.struct(n.alias("line"), every[n].alias("said"))))).alias("one"))
     suspects = stored(chosen.select(F.struct(F.col(key).alias("doc"), F.col("one.line").alias("line")).alias("at"),
                                     _words(F.col("one.said")).alias("words")), "suspects")
 
-    places = F.sequence(F.lit(-1), F.size("words") - 1)
-    variants = suspects.select("at", "words", F.explode(places).alias("place")).select(
-        "at", "place", F.xxhash64(F.array_join(F.when(F.col("place") < 0, F.col("words")).otherwise(
-            _without(F.col("words"), F.col("place"))), " ")).alias("variant"))
-    least = variants.groupBy("variant", "place").agg(F.min("at").alias("first"))
+    hashed = bound(F.transform("words", lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+        F.sequence(F.lit(-1), F.size(hashes) - 1), lambda place: F.xxhash64(_without(hashes, place))))
+    variants = stored(suspects.select("at", F.posexplode(hashed).alias("place", "variant")).withColumn("place", F.col("place") - 1), "variants")
+    least = variants.groupBy("variant", "place").agg(F.min("at").alias("at")).select("variant", "place", F.struct("at", "place").alias("first"))
     across = least.groupBy("variant").agg(F.min(F.when(F.col("place") < 0, F.col("first"))).alias("whole"),
                                           F.min(F.when(F.col("place") >= 0, F.col("first"))).alias("cut"))
     earliest = least.join(across, "variant").select("variant", "place", F.when(F.col("place") < 0, F.col("cut")).otherwise(
         F.array_min(F.array_compact(F.array("first", "whole")))).alias("first"))
-    pairs = variants.join(earliest, ["variant", "place"]).where("first < at").select("at", "first").distinct()
+    pairs = variants.join(earliest, ["variant", "place"]).where("first.at < at").select(
+        "at", "place", F.col("first.at").alias("first"), F.col("first.place").alias("first_place")).dropDuplicates(["at", "first"])
     both = pairs.join(suspects, "at").join(suspects.select(F.col("at").alias("first"), F.col("words").alias("others")), "first")
     long = F.greatest(F.size("words"), F.size("others")) >= SHORTEST
-    return both.where(long & one_word_apart(F.col("words"), F.col("others"))).select("at").distinct()
+    same = _without(F.col("words"), F.col("place")) == _without(F.col("others"), F.col("first_place"))
+    return both.where(long & same).select("at").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,9 +79,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     docs = docs.drop("removed_lines")
     said = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
-    said = said.select(F.struct("doc", "line").alias("at"), _words(F.col("said")).alias("words")).where(F.size("words") > 0)
-    joined = F.array_join("words", " ")
-    lines = stored(said.select("at", F.struct(F.xxhash64(joined).alias("a"), F.xxhash64(F.lit(1), joined).alias("b")).alias("id"),
+    said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "line").alias("at"), _words(F.col("said")).alias("words"))
+    lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
                                _halves(F.col("words")).alias("halves")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "distinct")
     later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
@@ -99,5 +92,5 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         return F.array_join(F.transform(left, lambda n: every[n]), "\n")
 
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(bound(F.split(text, "\n"), rest))
-    return docs.join(stored(gone, "gone"), key, "left").select(
+    return docs.join(stored(gone, "gone").hint("shuffle_hash"), key, "left").select(
         *(kept.alias(c) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
