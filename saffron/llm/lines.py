@@ -38,9 +38,14 @@ def _halves(words: Column) -> Column:
     return F.when(F.size(words) >= SHORTEST - 1, bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _around(words: Column, place: Column) -> tuple[Column, Column]:
+    """The words before ``place`` and those after it."""
+    return F.slice(words, 1, F.greatest(place, F.lit(0))), F.slice(words, place + 2, F.size(words))
+
+
 def _without(words: Column, place: Column) -> Column:
     """The words without the one at ``place``; all of them if that is -1."""
-    return F.when(place < 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(place, F.lit(0))), F.slice(words, place + 2, F.size(words))))
+    return F.concat(*_around(words, place))
 
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
@@ -55,7 +60,7 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> Da
                                     _words(F.col("one.said")).alias("words")), "suspects")
 
     hashed = bound(F.transform("words", lambda w: F.xxhash64(w)), lambda hashes: F.transform(
-        F.sequence(F.lit(-1), F.size(hashes) - 1), lambda place: F.xxhash64(_without(hashes, place))))
+        F.sequence(F.lit(-1), F.size(hashes) - 1), lambda place: F.xxhash64(*_around(hashes, place))))
     variants = stored(suspects.select("at", F.posexplode(hashed).alias("place", "variant")).withColumn("place", F.col("place") - 1), "variants")
     least = variants.groupBy("variant", "place").agg(F.min("at").alias("at")).select("variant", "place", F.struct("at", "place").alias("first"))
     across = least.groupBy("variant").agg(F.min(F.when(F.col("place") < 0, F.col("first"))).alias("whole"),
