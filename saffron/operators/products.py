@@ -1,8 +1,7 @@
 """Product, category and order-type reports.
 
 ``product_summary`` is the one pass over lines; the other product reports
-read its output, which has one row per (item, category) pair and so stays
-small however many lines there are.
+read its output, which has one row per (item, category) pair.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saffron.functions import margin_pct, zero_money
+from saffron.operators.ranking import global_rank
 from saffron.operators.sales import add_share
 
 PRODUCT_COLUMNS = ["Description", "Category", "total_revenue", "total_qty", "n_orders", "avg_price", "total_profit"]
@@ -121,11 +121,11 @@ def top_products(products: DataFrame, metric: str, k: int) -> DataFrame:
 def product_listing(products: DataFrame) -> DataFrame:
     """All product rows by falling revenue, with their 1-based position.
 
-    The product table has one row per (item, category) pair, a set bounded
-    by the menu, so the ordered window over it is small.
+    Ticket notes in item names make this table grow with the order lines, so
+    it is ranked across partitions.
     """
-    w = Window.orderBy(F.desc("total_revenue"), F.asc("Description"), F.asc("Category"))
-    return products.select(F.row_number().over(w).cast("int").alias("position"), *PRODUCT_COLUMNS)
+    order = [F.desc("total_revenue"), F.asc("Description"), F.asc("Category")]
+    return global_rank(products, order, "position").select(F.col("position").cast("int"), *PRODUCT_COLUMNS)
 
 
 def top_category(categories: DataFrame) -> DataFrame:

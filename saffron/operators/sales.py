@@ -258,24 +258,17 @@ def daily_sales_by_order_type(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_order_counts(tx: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Approximate distinct orders per date with HyperLogLog++ sketches.
-
-    One pass with no shuffle of (date, order) pairs.  With ``rsd`` 0.01 the
-    standard error is 1%, far inside a 5% bound.  Days whose estimate is
-    under ``exact_below`` are small by definition, so they are recounted
-    exactly from their own lines only (a semi-join on a set bounded by the
-    calendar), which makes counts under 100 exact.
+def approx_daily_order_counts(tx: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct orders per date with theta sketches.
+
+    One pass with no shuffle of (date, order) pairs.  A sketch counts exactly
+    until it holds ``2 ** log_entries`` orders; beyond that the standard error
+    is under 1%.  Lines without order id do not count.
     """
-    sketch = tx.groupBy("date").agg(F.approx_count_distinct("OrderID", rsd).alias("approx"))
-    small_days = sketch.where(F.col("approx") < exact_below).select("date")
-    exact = (
-        tx.join(F.broadcast(small_days), "date", "left_semi")
-        .groupBy("date")
-        .agg(F.count_distinct("OrderID").alias("exact"))
-    )
-    return sketch.join(exact, "date", "left").select(
-        "date", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("n_orders_approx")
+    # sketches skip empty strings, so each id gets a prefix
+    order = F.concat(F.lit("#"), F.col("OrderID").cast("string"))
+    return tx.groupBy("date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(order, log_entries)).cast("long").alias("n_orders_approx")
     )
 
 

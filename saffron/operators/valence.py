@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saffron.operators.sentiment import BROADCAST_LEXICON_ROWS, compound
+from saffron.operators.sentiment import compound
 
 # Rule constants of the method.
 BOOST = 0.293
@@ -101,7 +101,6 @@ def score_valence(texts: DataFrame, text_col: str, lexicon: DataFrame) -> DataFr
     ).withColumn("lw", F.lower("word"))
 
     lex = lexicon.select(F.lower("token").alias("lw"), F.col("valence").cast("double").alias("valence"))
-    lex = F.broadcast(lex) if lexicon.count() <= BROADCAST_LEXICON_ROWS else lex
     boosters = spark.createDataFrame(
         [(w, BOOST) for w in BOOSTERS_UP] + [(w, -BOOST) for w in BOOSTERS_DOWN], "lw string, boost double"
     )

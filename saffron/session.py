@@ -22,7 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     The value comes from ``spark.checkpoint.dir``.  If the session has none, a
     private folder is made once per Spark context and registered as its
-    checkpoint directory; this is meant for local runs only.
+    checkpoint directory; on a cluster, where executors could not see such a
+    folder, this is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -35,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             _LOCAL_DIRS[key] = current.rstrip("/").rsplit("/", 1)[0]
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             path = tempfile.mkdtemp(prefix="saffron-")
             sc.setCheckpointDir(path)

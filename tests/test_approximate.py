@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from saffron.operators import sales
 from saffron.plans import jobs
 
 
@@ -29,3 +30,9 @@ def test_approx_monetary_quintiles_bounds(spark, medium):
         a = max(1, math.ceil((p - 0.01) * n))
         b = min(n, math.ceil((p + 0.01) * n))
         assert values[a - 1] <= v <= values[b - 1], p
+
+
+def test_approx_daily_order_counts_odd_ids(spark):
+    rows = [("a", "1"), ("a", "1"), ("a", ""), ("a", None), ("b", None)]
+    got = sales.approx_daily_order_counts(spark.createDataFrame(rows, "date string, OrderID string"))
+    assert {r.date: r.n_orders_approx for r in got.collect()} == {"a": 2, "b": 0}
