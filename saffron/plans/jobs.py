@@ -524,6 +524,30 @@ def request_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_monthly_summary(_requests(spark, root), transactions(spark, root))
 
 
+def request_delivery_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_delivery_monthly_summary(_requests(spark, root), transactions(spark, root))
+
+
+def request_monthly_by_order_type(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_monthly_by_order_type(_requests(spark, root), transactions(spark, root))
+
+
+def request_revenue_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_revenue_by_weekday(_requests(spark, root), transactions(spark, root))
+
+
+def request_revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    from saffron.operators import requests
+
+    return requests.request_revenue_by_hour(_requests(spark, root), transactions(spark, root))
+
+
 def request_top_items(spark: SparkSession, root: str) -> DataFrame:
     from saffron.operators import requests
 

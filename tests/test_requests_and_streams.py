@@ -6,8 +6,9 @@ import datetime as dt
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from saffron.operators import requests
+from saffron.operators import requests, sales
 from saffron.operators.cleaning import clean_transactions
 from saffron.sources import REPORT_REQUESTS_SCHEMA
 from saffron.streaming import run_daily_revenue, run_transactions
@@ -80,6 +81,30 @@ def test_request_daily_and_monthly_orders_count_each_order_once(spark):
     assert daily[(1, dt.date(2023, 3, 4))] == 2 and daily[(1, dt.date(2023, 3, 5))] == 2
 
 
+def test_request_reports_equal_the_report_of_the_range(spark):
+    tx, reqs = _lines(spark), _requests(spark)
+    one_range = [(9, None, dt.date(2023, 3, 5), dt.date(2023, 3, 5), ["Collection"], None, 7)]
+    reqs = reqs.unionByName(spark.createDataFrame(one_range, REPORT_REQUESTS_SCHEMA))
+    got = {name: [tuple(r) for r in getattr(requests, f"request_{name}")(reqs, tx).collect()] for name in (
+        "delivery_monthly_summary", "monthly_by_order_type", "revenue_by_weekday", "revenue_by_hour")}
+    want = {name: [] for name in got}
+    for req in reqs.dropDuplicates(["request_id"]).collect():
+        span = sales.filter_sales(tx, req.start_date, req.end_date)
+        if req.start_date and req.end_date and req.start_date > req.end_date:
+            span = tx.limit(0)
+        deliveries = sales.monthly_summary(span.where("OrderType = 'Delivery'"))
+        chosen = span
+        for column, values in (("OrderType", req.order_types), ("Category", req.categories)):
+            chosen = chosen.where(F.col(column).isin(values)) if values else chosen
+        reports = {"delivery_monthly_summary": deliveries.select(
+            "month", "revenue", "profit", "cost", "margin_pct", "orders", "items_sold")}
+        reports |= {name: getattr(sales, name)(chosen) for name in got if name not in reports}
+        for name, report in reports.items():
+            want[name] += [(req.request_id, *r) for r in report.collect()]
+    for name in got:
+        assert sorted(got[name]) == sorted(want[name]) != [], name
+
+
 def _write_exports(spark, folder, rows):
     lines_df(spark, rows).write.mode("append").parquet(folder)
 
