@@ -52,14 +52,18 @@ def to_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
+def sale_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines that are sales with a valid stamp, with ``InvoiceDate``."""
+    return with_invoice_time(drop_cancelled(lines)).where(F.col("InvoiceDate").isNotNull())
+
+
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """Sales only, parsed timestamps, normalised ids and calendar parts.
 
     Identical lines stay: there is no line key, and a repeated line is
     counted every time it appears.
     """
-    parsed = with_invoice_time(drop_cancelled(lines))
-    return to_transactions(parsed.where(F.col("InvoiceDate").isNotNull()))
+    return to_transactions(sale_lines(lines))
 
 
 def line_outcome(lines: DataFrame) -> DataFrame:
@@ -145,6 +149,7 @@ __all__ = [
     "outcome_counts",
     "parseable_lines",
     "rejected_lines",
+    "sale_lines",
     "to_transactions",
     "with_invoice_time",
 ]

@@ -69,6 +69,19 @@ def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.outcome_counts(classified)
 
 
+def remove_resent_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How much lines sent more than once inflate each month; the others go to the table transactions_sent_once."""
+    from saffron.operators import resent
+    from saffron.session import ensure_checkpoint_dir
+    from saffron.sources import write_table
+
+    ensure_checkpoint_dir(spark)
+    marked = resent.mark_resent(cleaning.sale_lines(read_order_lines(spark, root))).checkpoint(eager=True)
+    once = cleaning.to_transactions(marked.where("not resent"))
+    write_table(once, output_dir(spark, root), "transactions_sent_once", ["year"])
+    return resent.monthly_inflation(marked)
+
+
 def intake_by_file(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.intake_by_file(read_order_lines(spark, root))
 
@@ -129,6 +142,13 @@ def top_items(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_items(transactions(spark, root), 10)
 
 
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of menu items that share orders, to plan bundles."""
+    from saffron.operators import baskets
+
+    return baskets.items_bought_together(transactions(spark, root))
+
+
 def approx_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_daily_order_counts(transactions(spark, root))
 

@@ -56,6 +56,32 @@ SELECT source_file, count(*) AS lines,
     CAST(max(CASE WHEN outcome = 'kept' THEN CAST(received_at AS DATE) - CAST(ts AS DATE) END) AS INTEGER) AS max_delay_days
 FROM classified GROUP BY source_file"""
 
+REMOVE_RESENT_LINES = "WITH" + _PARSED + """,
+once AS (SELECT *, count(*) AS copies FROM parsed WHERE cancelled = 'No' AND ts IS NOT NULL GROUP BY ALL),
+marked AS (
+    SELECT *, CAST(source_file IS DISTINCT FROM first_value(source_file) OVER (
+        PARTITION BY order_id, sale_date, weekday_name, sale_time, category, item_name, quantity, price_per_item,
+            gross_sales, est_cost, est_profit, order_type, payment, cancelled
+        ORDER BY received_at, source_file) AS INTEGER) AS again
+    FROM once
+)
+SELECT strftime(ts, '%Y-%m') AS month, CAST(sum(copies) AS BIGINT) AS lines, CAST(sum(copies - 1) AS BIGINT) AS double_sent,
+    CAST(sum(again) AS BIGINT) AS resent, coalesce(sum(gross_sales * copies), 0) AS revenue,
+    coalesce(sum(gross_sales * (copies - 1 + again)), 0) AS removed_revenue
+FROM marked GROUP BY 1"""
+
+ITEMS_BOUGHT_TOGETHER = "WITH" + _CLEAN + """,
+bought AS (SELECT DISTINCT OrderID, Description FROM clean WHERE OrderID IS NOT NULL AND Description IS NOT NULL),
+sold AS (SELECT Description, CAST(count(*) AS DOUBLE) AS n FROM bought GROUP BY 1),
+pairs AS (
+    SELECT a.Description AS item_a, b.Description AS item_b, count(*) AS orders
+    FROM bought a JOIN bought b ON a.OrderID = b.OrderID AND a.Description < b.Description GROUP BY 1, 2
+),
+total AS (SELECT count(DISTINCT OrderID) AS n FROM bought)
+SELECT item_a, item_b, orders, orders / total.n AS support, orders / a.n AS confidence_ab, orders / b.n AS confidence_ba,
+    orders * total.n / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON a.Description = item_a JOIN sold b ON b.Description = item_b, total"""
+
 CANCELLATION_RATE = "WITH" + _PARSED + """
 SELECT count(*) AS lines, count(*) FILTER (WHERE cancelled = 'Yes') AS cancelled,
     CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE cancelled = 'Yes')) / count(*) END AS cancel_rate
