@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 # encoded by itself.
 PLAIN = re.compile(r"[\t\n\r -~¡-ÿ]*")
 
-# Encoded runs that a task remembers, in each of two generations.
-REMEMBERED = 150_000
+# Encoded runs that a task remembers, in each of two generations, and encoded words.
+REMEMBERED = 100_000
+WORDS = 250_000
 
 
 class Bpe:
@@ -43,7 +46,6 @@ class Bpe:
         self.vocab: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.pieces = {i: piece for piece, i in [*self.vocab.items(), *self.special.items()]}
         self.size = len(self.vocab)
         self.rank: dict[int, int] = {}
         self.merged: list[int] = []
@@ -54,66 +56,69 @@ class Bpe:
         self.clean, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(names)})") if names else None
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.encode_word = lru_cache(WORDS)(self.merged_word)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to one word, lowest rank first, leftmost first among equals."""
         n, rank, merged, size = len(symbols), self.rank.get, self.merged, self.size
         if n == 1:
             return symbols
-        queue = [r * n + i for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (r := rank(a * size + b)) is not None]
+        # The live entry of each place, rank * n + place; any other entry there is stale.
+        live = [-1 if (r := rank(a * size + b)) is None else r * n + i for i, (a, b) in enumerate(pairwise(symbols))]
+        queue = [entry for entry in live if entry >= 0]
+        if not queue:
+            return symbols
         heapify(queue)
+        live.append(-1)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while queue:
-            place = heappop(queue)
-            r, i = place // n, place % n
-            left, j = symbols[i], after[i]
-            if left < 0 or j == n or rank(left * size + symbols[j]) != r:
+            entry = heappop(queue)
+            i = entry % n
+            if live[i] != entry:
                 continue
-            symbols[i] = left = merged[r]
-            symbols[j] = -1
+            j = after[i]
             k = after[i] = after[j]
+            symbols[i] = left = merged[entry // n]
+            symbols[j] = live[j] = live[i] = -1
             if k < n:
                 before[k] = i
                 if (r := rank(left * size + symbols[k])) is not None:
-                    heappush(queue, r * n + i)
+                    live[i] = entry = r * n + i
+                    heappush(queue, entry)
             h = before[i]
-            if h >= 0 and (r := rank(symbols[h] * size + left)) is not None:
-                heappush(queue, r * n + h)
+            if h >= 0:
+                if (r := rank(symbols[h] * size + left)) is not None:
+                    live[h] = entry = r * n + h
+                    heappush(queue, entry)
+                else:
+                    live[h] = -1
         return [s for s in symbols if s >= 0]
 
-    def encode_run(self, text: str) -> list[int]:
-        """Ids of a text without special tokens."""
-        ids: list[int] = []
-        for word, _ in self.split(self.clean(text)):
-            ids += self.encode_word(word)
-        return ids
-
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word as the file's rules split it."""
+    def merged_word(self, word: str) -> bytes:
+        """Ids of one word as the file's rules split it; ids stand as 32-bit numbers side by side, here and below."""
         symbols = [self.vocab[c] for c in word[:-1]]
         symbols.append(self.vocab[word[-1] + self.suffix])
-        return self.merge(symbols)
+        return array("i", self.merge(symbols)).tobytes()
+
+    def encode_run(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        return b"".join(self.encode_word(word) for word, _ in self.split(self.clean(text)))
 
-    def encode_marked(self, text: str) -> list[int]:
+    def encode_marked(self, text: str) -> bytes:
         """Ids of a text in which special tokens may stand."""
         if not self.special_pattern:
             return self.encode_run(text)
-        ids: list[int] = []
-        for k, part in enumerate(self.special_pattern.split(text)):
-            if part:
-                ids += [self.special[part]] if k % 2 else self.encode_run(part)
-        return ids
+        return b"".join(array("i", [self.special[part]]).tobytes() if k % 2 else self.encode_run(part)
+                        for k, part in enumerate(self.special_pattern.split(text)) if part)
 
     def encode_runs(self, runs: list[str]) -> None:
         """Encode new runs of a plain text and remember them; one call cleans and splits them all."""
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.older = {}, self.recent
         words, k, found = self.split(self.clean(" ".join(runs))), 0, self.recent
         start, count = 0, len(words)
         for run in runs:
-            end, ids = start + len(run), []
+            end, ids = start + len(run), b""
             while k < count and words[k][1][0] < end:
                 ids += self.encode_word(words[k][0])
                 k += 1
@@ -125,25 +130,32 @@ class Bpe:
         if not text:
             return np.empty(0, np.int32)
         if not PLAIN.fullmatch(text) or self.special_pattern and self.special_pattern.search(text):
-            return np.array(self.encode_marked(text), np.int32)
-        ids: list[int] = []
+            return np.frombuffer(self.encode_marked(text), np.int32)
+        parts: list[bytes] = []
         runs = text.split()
         for at in range(0, len(runs), 10_000):
             part = runs[at : at + 10_000]
-            new = {run for run in part if run not in self.recent}
+            if len(self.recent) > REMEMBERED:
+                self.recent, self.older = {}, self.recent
+            new = set(part).difference(self.recent)
             for run in [run for run in new if run in self.older]:
                 self.recent[run] = self.older[run]
                 new.remove(run)
             if new:
                 self.encode_runs(list(new))
-                ids += chain.from_iterable(self.recent.get(run) or self.older[run] for run in part)
-            else:
-                ids += chain.from_iterable(map(self.recent.__getitem__, part))
-        return np.array(ids, np.int32)
+            parts += map(self.recent.__getitem__, part)
+        return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray | None) -> str:
-        """The vocabulary strings of the ids, joined by spaces as the file's missing decoder asks."""
-        return "" if ids is None else " ".join(map(self.pieces.__getitem__, ids.tolist()))
+
+def vocabulary(spec: dict) -> dict[int, str]:
+    """The string of each id of a parsed tokenizer file."""
+    special = {token["id"]: token["content"] for token in spec["added_tokens"]}
+    return {i: piece for piece, i in spec["model"]["vocab"].items()} | special
+
+
+def decoded_text(ids: np.ndarray | None, pieces: dict[int, str]) -> str:
+    """The vocabulary strings of the ids, joined by spaces as the file's missing decoder asks."""
+    return "" if ids is None else " ".join(map(pieces.__getitem__, ids.tolist()))
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -168,8 +180,9 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = Bpe(tokenizer)
+        with open(tokenizer, encoding="utf-8") as file:
+            pieces = vocabulary(json.load(file))
         for rows in batches:
-            yield pd.Series([bpe.decode(r) for r in rows], dtype=object)
+            yield pd.Series([decoded_text(r, pieces) for r in rows], dtype=object)
 
     return docs.withColumn(text, decoded(ids))
