@@ -31,7 +31,10 @@ PLAIN = re.compile(r"[\t\n\r -~¡-ÿ]*")
 
 # Encoded runs that a task remembers, in each of two generations, and encoded words.
 REMEMBERED = 100_000
-WORDS = 250_000
+WORDS = 200_000
+
+# Rows that are encoded or decoded before they are handed back to Spark.
+ROWS = 256
 
 
 class Bpe:
@@ -158,6 +161,13 @@ def decoded_text(ids: np.ndarray | None, pieces: dict[int, str]) -> str:
     return "" if ids is None else " ".join(map(pieces.__getitem__, ids.tolist()))
 
 
+def small_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows, ROWS at a time, so that little output is held at once."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.iloc[at : at + ROWS]
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the column ``ids`` (array of int): the BPE ids of each whole text.
 
@@ -169,7 +179,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = Bpe(tokenizer)
-        for texts in batches:
+        for texts in small_parts(batches):
             yield pd.Series([bpe.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(ids, encoded(text))
@@ -182,7 +192,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         with open(tokenizer, encoding="utf-8") as file:
             pieces = vocabulary(json.load(file))
-        for rows in batches:
+        for rows in small_parts(batches):
             yield pd.Series([decoded_text(r, pieces) for r in rows], dtype=object)
 
     return docs.withColumn(text, decoded(ids))
