@@ -14,37 +14,53 @@ from pyspark.sql import functions as F
 from saffron.llm.text import bound, shingle_hashes
 
 
-def sketch(text: Column, one_in: int = 8, size: int = 5) -> Column:
-    """Sorted distinct shingle hashes in the lowest ``1 / one_in`` of the range.
+# Stands for a text that has shingles, but none in the part of the range that is kept.
+UNSEEN = (1 << 63) - 1
 
-    A text so short that no hash lies there keeps its smallest one; a text
-    without words, or null, has an empty sketch.
+
+def sketch(text: Column, one_in: int = 2, size: int = 5) -> Column:
+    """Sorted distinct shingle hashes in the lowest ``1 / one_in`` of the range; ``one_in`` is 2 at least.
+
+    A text with words but no hash there, which is likely for very short ones
+    only, has the sketch ``[UNSEEN]``; a text without words, or null, has an
+    empty one.
     """
     limit = -(1 << 63) + (1 << 64) // one_in
 
     def lowest(hashes: Column) -> Column:
         kept = F.filter(hashes, lambda h: h < limit)
-        return F.when(F.size(kept) > 0, F.array_sort(F.array_distinct(kept))).otherwise(
-            F.array_compact(F.array(F.array_min(hashes))))
+        return F.when((F.size(kept) > 0) | (F.size(hashes) == 0), F.array_sort(F.array_distinct(kept))).otherwise(
+            F.array(F.lit(UNSEEN)))
 
     return bound(shingle_hashes(text, size), lowest)
 
 
+def _seen(hashes: Column) -> Column:
+    return F.array_remove(hashes, F.lit(UNSEEN))
+
+
 def merged(a: Column, b: Column) -> Column:
     """Sketch of two texts together."""
-    return F.array_sort(F.array_union(a, b))
+    return bound(F.array_sort(F.array_union(a, b)), lambda every: F.when(F.size(every) > 1, _seen(every)).otherwise(every))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 if the first has none."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of the first text's shingles that the second has; 1 if the first has none.
+
+    Null, for no estimate, if the first has shingles but none in its sketch.
+    """
+    seen = _seen(a)
+    return F.when(F.size(a) == 0, 1.0).when(F.size(seen) > 0, F.size(F.array_intersect(seen, b)) / F.size(seen))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of all shingles of both texts that both have; 1 if neither has any."""
-    common = F.size(F.array_intersect(a, b))
-    every = F.size(a) + F.size(b) - common
-    return F.when(every == 0, 1.0).otherwise(common / every)
+    """Estimated share of all shingles of both texts that both have; 1 if neither has any.
+
+    Null, for no estimate, if there are shingles but none in either sketch.
+    """
+    common = F.size(F.array_intersect(_seen(a), b))
+    every = F.size(_seen(a)) + F.size(_seen(b)) - common
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).when(every > 0, common / every)
 
 
 def as_text(hashes: Column) -> Column:

@@ -176,6 +176,17 @@ def test_sketches_estimate_and_merge(spark):
     assert row.inside == 1.0 and abs(row.like - 0.5) < 0.08 and row.new <= 4
 
 
+def test_sketches_of_short_texts_inside_long_ones(spark):
+    long = prose(62, 3000)
+    tokens = long.split()
+    rows = [(" ".join(tokens[k : k + 10]), long) for k in range(0, 2000, 10)] + [("one", long), ("", long), ("", "")]
+    a, b = (sketches.sketch(F.col(c)) for c in ("a", "b"))
+    got = spark.createDataFrame(rows, "a string, b string").select(
+        "a", sketches.containment(a, b).alias("inside"), (sketches.merged(a, b) == b).alias("same"), sketches.likeness(a, b).alias("like")).collect()
+    assert {r.inside for r in got[:200]} <= {1.0, None} and sum(r.inside is None for r in got[:200]) < 15
+    assert all(r.same for r in got[:200]) and [r.inside for r in got[201:]] == [1.0, 1.0] and got[-1].like == 1.0
+
+
 def test_pipeline_keeps_columns(spark, small):
     import corpus_pipeline
 
