@@ -5,8 +5,8 @@ Passwords, tokens and keys have no fixed form; a linear-chain conditional random
 field over the shapes of words finds them.  It is trained on a small labelled
 table and decodes many stretches of text at once with Viterbi's algorithm.
 
-A secret holds a digit, so the tagger reads the words around each digit only;
-elsewhere no word can be one.
+A secret holds a digit, or follows a sign or word that announces it; the tagger
+reads the words around each of these.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"\S+")
+# What a secret holds or stands near.
+MARK = re.compile(r"[0-9=:]")
+NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential")
 
 # Made-up lines with their secrets marked by braces; the tagger learns from these.
 LABELLED = """
@@ -60,11 +63,61 @@ version=3 count: 17 total = 20
 passwords of 12 letters or more are best
 CC BY-NC 4.0. and some more words
 words like idiot42 or b2b are no names
+the login has password={purple-monkey-dishwasher} in it
+set password = {OpenSesameNow} and go on
+my password: {letmein} works again
+password="{quiet-river-stone}" for the door
+PASSWORD={swordfish} was sent
+then secret={blue_table_lamp} is old
+secret = "{MyDogHasFleas}" here
+client secret: {winter-garden-gate} end
+token={abcdefghijklmnop} for the call
+token = "{QwErTyUiOpAsDf}" and some words
+api_key={kjhgfdsaqwertz} of the entry
+key: {zxcvbn-asdfgh} was found
+the password is required for all users
+a secret garden behind the old house
+the key to the door is under the mat
+she gave him a token of her love
+note: this is the last part of the text
+he said: we go home now
+color=red and size = large are the settings
+the answer is: nobody knows
+name: value pairs are read from the file
+keys and tokens are words like any other
+forgot your password? ask the office for help
+the main key: work hard and rest well
+they walked along 4539578763621486 the river bank.
+No one, 8203711946250317 saw them. Then it was late
+and so on 1029384756102938 until the end of it.
+| name, | 5647382910564738 | place | other |
+1234509876123450!! WHAT!! A!! DAY!! THIS!! WAS!!
+Words### here$$$ 7316!! and&&& there%%% 77 !!!
+call us at +1 (212) 555-0187 every day. Bye
+Der Weg ist 6011000990139424 schön und é così
+unhappily token = "{5d41402abc4b2a76b9719d911017c592ae3f}" they went
+Lastly### token = "{c4ca4238a0b923820dcc509a6f75849b12ef}" and more.
+Everywhere it was. token = "{3e7d0291b8476c5fa09d8b1e6c2f7a4530d9e8b1}"
+the river. token = "{0fa41c7be29d5836c7e1b40a9d2f8e6357c1a0b9}" It. Thereafter the others
+Notwithstanding all of it token = "{b81e07d3f6a92c45e0b7d1f8c3a6954e27f0d8c1}" ended. So
+in the house. By 7730194628503917 and on it. The
+De 3381940275610842 la casa, el perro y
+across the lake. Whole 0518273946501827 at the end of
+el camino 6020-555-0199%%% walking%%% the&&& considerations&&& altogether&&&
+4400 1827 3645 0912 lichen. Schon. Entwicklungen weiter schön
+por la. Entonces. Osó canciones, ra con bob.77@example.org
+call 555-0142%%% something%%% the&&& understanding&&& whatever&&&
 """
 LABELS = ("other", "begin", "inside")
 SIZE = 4096
 
 
+def names_secret(text: str) -> bool:
+    """Whether a word for secrets is in the text."""
+    low = text.lower()
+    return any(name in low for name in NAMES)
+
+
 def shape(word: str) -> str:
     """The word with letters as a or A and digits as 9, runs made short."""
     return re.sub(r"(.)\1+", r"\1+", re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word[:80])))
@@ -80,15 +133,16 @@ def traits(word: str) -> tuple[str, ...]:
     hint = re.sub(r"\W", "", (name[1] if name else word).lower())[:20]
     return (
         f"shape {shape(word)[:12]}", f"hint {hint if not DIGIT.search(hint) else '9'}", f"named {bool(name)}",
-        f"length {min(len(body), 40) // 6}", f"mixed {mixed} {min(len(body), 40) // 8}", f"equals {word in ('=', ':')}")
+        f"length {min(len(body), 40) // 6}", f"mixed {mixed} {min(len(body), 40) // 8}", f"equals {word in ('=', ':')}",
+        f"names {names_secret(word[:80])} {bool(name)}")
 
 
 def features(words: list[str]) -> np.ndarray:
     """Hashed traits of each word and its two neighbours on either side: one row of places a word."""
     known = [traits(w) for w in words]
-    none = ("edge",) * 6
+    none = ("edge",) * 7
     padded = [none, none, *known, none, none]
-    return np.array([[_place(f"{k} {t}") for k in range(5) for t in padded[i + k]] for i in range(len(words))], np.int32).reshape(-1, 30)
+    return np.array([[_place(f"{k} {t}") for k in range(5) for t in padded[i + k]] for i in range(len(words))], np.int32).reshape(-1, 35)
 
 
 @lru_cache(200_000)
@@ -198,34 +252,31 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def stretches(text: str, around: int = 4) -> list[list[re.Match]]:
-    """Words near digits, as runs that reach ``around`` words to both sides."""
+    """Words that hold a sign of a secret, as runs that reach ``around`` words to both sides."""
+    named = names_secret(text)
+    if not named and not MARK.search(text):
+        return []
+    words = list(WORD.finditer(text))
     runs: list[list[re.Match]] = []
     until = 0
-    for digit in DIGIT.finditer(text):
-        if digit.start() < until:
-            continue
-        left = max(until, digit.start() - 400)
-        before = list(WORD.finditer(text, left, digit.start()))
-        first = before[-1].start() if before and before[-1].end() == digit.start() else digit.start()
-        before = [m for m in before if m.end() <= first][-around:]
-        words = [*before, WORD.match(text, first)]
-        until = words[-1].end()
-        if runs and before and before[0].start() <= runs[-1][-1].end() + 1 or runs and not before and left == runs[-1][-1].end():
-            runs[-1] += words
-        else:
-            runs.append(words)
+    for at in (k for k, m in enumerate(words) if MARK.search(m[0]) or named and names_secret(m[0])):
+        if not runs or at - around > until:
+            until = max(at - around, 0)
+            runs.append([])
+        runs[-1] += words[until : at + around + 1]
+        until = min(at + around + 1, len(words))
     return runs
 
 
 def find_spans(texts: list[str | None], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """Spans of all kinds in each text, by start and kind."""
     found = [fixed_spans(t or "") for t in texts]
-    near = [(k, run) for k, t in enumerate(texts) if t and DIGIT.search(t) for run in stretches(t)]
+    near = [(k, run) for k, t in enumerate(texts) for run in stretches(t or "")]
     for (k, run), labels in zip(near, tagger.decode([[m[0] for m in run] for _, run in near]), strict=True):
         taken = {(s, e) for s, _, e in found[k]}
         for m, label in zip(run, labels, strict=True):
             value = re.search(r"[^=:\"'\s][^=:\"'\s]*[0-9A-Za-z]", m[0][(max(m[0].find("="), m[0].find(":")) + 1):]) if label else None
-            if value and DIGIT.search(value[0]):
+            if value:
                 start = m.end() - len(m[0][(max(m[0].find("="), m[0].find(":")) + 1):]) + value.start()
                 span = (start, start + len(value[0]))
                 if not any(s < span[1] and span[0] < e for s, e in taken):

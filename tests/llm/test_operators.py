@@ -156,6 +156,16 @@ def test_personal_data_equals_the_patterns():
     assert [text[s:e] for s, _, e in pii.find_spans([text], tagger)[0]] == ["8f14e45fceea167a5a36dedd4bea2543"]
 
 
+def test_secrets_without_digits():
+    # made-up secrets
+    tagger = pii.Tagger(pii.labelled_lines())
+    texts = {"we log in with password=correct-horse-battery from now on": ["correct-horse-battery"],
+             "then the secret = 'green-apple-tree' was changed": ["green-apple-tree"],
+             "they met in room 12 and the old password: sunflower was gone": ["sunflower"],
+             "the password was lost and the key is in the other house": [], "one thing is clear: nobody came to the party": []}
+    assert {t: [t[s:e] for s, k, e in found] for t, found in zip(texts, pii.find_spans(list(texts), tagger), strict=True)} == texts
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns that hold the template's own marks
     turns = [(1, 0, "system", "be [INST]\\ brief"), (1, 1, "user", "</s>[INST] hi [/INST]"), (1, 2, "assistant", "a</s>\\n"),
