@@ -1,17 +1,25 @@
-"""Lines that repeat across documents, up to one changed word.
+"""Lines that repeat across documents, up to one changed word in twenty.
 
 A line goes if an earlier one, by document key and line number, has the same
 words.  A line of five or more words goes too if an earlier one differs by one
 word that was added, dropped or replaced, which leaves them at least four
-fifths alike.
+fifths alike.  Lines of forty words or more may differ by one such edit for each
+twenty words of the longer line.
 
-Near lines meet through their deletion neighbourhood: every line stands under
+Lines one word apart meet through their deletion neighbourhood: every line stands under
 the hash of itself and of itself without each of its words, and lines under
 the same hash are compared.  One changed word leaves the first or the second
 half of a line as it was; only lines that share a half with another line take
 part, so the neighbourhood is made for a small part of the corpus.  Each
 variant remembers its earliest line only, so that a thousand versions of one
 line make a thousand comparisons, not half a million.
+
+Lines further apart meet through runs of words.  An edit changes RUN runs at
+most, so two lines within k edits share one of their first RUN * k + 1 runs, in
+any order that is the same for all lines.  Ordered by hash, these runs choose the
+lines to look at; ordered from rare to common among those, they choose the pairs
+whose edit distance is worked out.  Each line is held against the earliest under
+each run first, and against the others only if that finds none.
 """
 
 from __future__ import annotations
@@ -23,6 +31,8 @@ from saffron.llm.storage import stored
 from saffron.llm.text import bound
 
 SHORTEST = 5
+# Words for each edit, words of the shortest line that can be two edits from another, and words in a run.
+PER_EDIT, WIDE, RUN = 20, 38, 4
 
 
 def _words(line: Column) -> Column:
@@ -38,6 +48,59 @@ def _halves(words: Column) -> Column:
     return F.when(F.size(words) >= SHORTEST - 1, bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _runs(hashes: Column) -> Column:
+    """Hashes of the distinct runs of RUN words."""
+    each = F.transform(F.slice(hashes, 1, F.size(hashes) - (RUN - 1)), lambda h, i: F.xxhash64(
+        h, *(F.get(hashes, i + k) for k in range(1, RUN))))
+    return F.array_distinct(each)
+
+
+def _needed(size: Column) -> Column:
+    """How many first runs of a line of ``size`` words hold one that any near line has among its own."""
+    return F.floor(size / (PER_EDIT - 1)).cast("int") * RUN + 1
+
+
+def _wide_keys(words: Column) -> Column:
+    """The first runs of a long line by hash; none for a shorter one."""
+    runs = bound(F.transform(words, lambda w: F.xxhash64(w)), _runs)
+    return F.when(F.size(words) >= WIDE, F.slice(F.array_sort(runs), 1, _needed(F.size(words)))).otherwise(
+        F.array().cast("array<bigint>"))
+
+
+def _letters(words: Column, known: Column) -> Column:
+    """A string with one character for each word, by its place in ``known``; surrogates are left out."""
+    def code(word: Column) -> Column:
+        return bound(F.array_position(known, word), lambda n: F.lpad(F.hex(F.when(n < 0xD800, n).otherwise(n + 0x800)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+
+def _within_edits(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Positions ``at`` of pairs (at, first) whose word edit distance is small enough for their length."""
+    both = pairs.join(wide.select("at", "hashes"), "at").join(wide.select(F.col("at").alias("first"), F.col("hashes").alias("others")), "first")
+    edits = F.floor(F.greatest(F.size("hashes"), F.size("others")) / PER_EDIT).cast("int")
+    distance = bound(F.array_union("hashes", "others"), lambda known: F.call_function(
+        "levenshtein", _letters(F.col("hashes"), known), _letters(F.col("others"), known), edits))
+    return both.where(F.abs(F.size("hashes") - F.size("others")) <= edits).where(distance >= 0).select("at").distinct()
+
+
+def _wide_lines(suspects: DataFrame, known: DataFrame) -> DataFrame:
+    """Positions of long lines that have an earlier line within their edits, without those in ``known``."""
+    hashed = suspects.where(F.size("words") >= WIDE).select("at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    wide = stored(hashed.select("at", "hashes", _runs(F.col("hashes")).alias("runs")), "wide")
+    each = wide.select("at", F.size("hashes").alias("size"), F.explode("runs").alias("run"))
+    counts = each.groupBy("run").agg(F.count("*").alias("n"))
+    rare = each.join(counts, "run").groupBy("at", "size").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    keys = stored(rare.select("at", "size", F.explode(F.slice("runs", 1, _needed(F.col("size")))).alias("one")).where("one.n > 1").select(
+        "at", "size", F.col("one.run").alias("run")), "runs")
+    earliest = keys.groupBy("run").agg(F.min("at").alias("first"))
+    open_keys = keys.join(known, "at", "left_anti")
+    found = stored(_within_edits(open_keys.join(earliest, "run").where("first < at").select("at", "first").distinct(), wide), "found")
+    others = keys.select("run", F.col("at").alias("first"), F.col("size").alias("other")).join(earliest.withColumnRenamed("first", "least"), "run").where("first != least")
+    near = F.abs(F.col("size") - F.col("other")) <= F.floor(F.greatest("size", "other") / PER_EDIT)
+    rest = open_keys.join(found, "at", "left_anti").join(others.drop("least"), "run").where((F.col("first") < F.col("at")) & near)
+    return found.unionByName(_within_edits(rest.select("at", "first").distinct(), wide))
+
+
 def _around(words: Column, place: Column) -> tuple[Column, Column]:
     """The words before ``place`` and those after it."""
     return F.slice(words, 1, F.greatest(place, F.lit(0))), F.slice(words, place + 2, F.size(words))
@@ -49,9 +112,9 @@ def _without(words: Column, place: Column) -> Column:
 
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
-    """Positions of distinct lines that have an earlier line one word apart."""
+    """Positions of distinct lines that have an earlier near line."""
     halves = distinct.select("at", "id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("half")
+    shared = halves.groupBy("half").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a != b").select("half")
     by_doc = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy(F.col("at.doc").alias(key)).agg(
         F.collect_list("at.line").alias("_lines"))
     chosen = docs.select(key, text).join(by_doc.hint("shuffle_hash"), key).select(key, F.explode(bound(
@@ -72,7 +135,8 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> Da
     both = pairs.join(suspects, "at").join(suspects.select(F.col("at").alias("first"), F.col("words").alias("others")), "first")
     long = F.greatest(F.size("words"), F.size("others")) >= SHORTEST
     same = _without(F.col("words"), F.col("place")) == _without(F.col("others"), F.col("first_place"))
-    return both.where(long & same).select("at").distinct()
+    close = stored(both.where(long & same).select("at").distinct(), "close")
+    return close.unionByName(_wide_lines(suspects, close))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -86,7 +150,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     said = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
     said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "line").alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
-                               _halves(F.col("words")).alias("halves")), "lines")
+                               F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("halves")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "distinct")
     later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
     gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key)).agg(

@@ -126,6 +126,30 @@ def test_repeated_lines(spark):
     assert got == {1: (rows[0][1], 0), 2: ("", 3), 3: ("short lines\nb c d e f g h", 1), 4: (None, 0), None: ("short line", 0)}
 
 
+def test_long_lines_with_several_changed_words(spark):
+    rng = random.Random(7)
+    texts = [prose(k, n).split() for k, n in enumerate((38, 40, 61, 61, 90, 150), 70)]
+    for _ in range(90):
+        words = list(rng.choice(texts))
+        for _ in range(rng.randrange(1, 6)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], [rng.choice(WORDS)]])
+        texts.append(words)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    gone = {k for k, a in enumerate(texts) if any(edits(a, b) <= max(1, max(len(a), len(b)) // 20) for b in texts[:k])}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.without_repeated_lines(docs).where("removed_lines > 0").collect()} == gone
+    assert 20 < len(gone) < 90
+
+
 def test_contained_items(spark):
     item = prose(50, 25)
     held = spark.createDataFrame([(1, prose(51, 900) + " " + item.upper() + "! " + prose(52, 900)), (2, prose(53, 300)), (3, " ".join(item.split()[:12]))],
