@@ -141,6 +141,10 @@ def near_groups(docs: DataFrame, words: int = 3, max_bits: int = 2, key: str = "
 
 
 def keep_first_of_groups(docs: DataFrame, words: int = 3, max_bits: int = 2, key: str = "doc_id") -> DataFrame:
-    """Keep of each group of near copies the document with the smallest key; columns stay as they are."""
-    kept = near_groups(docs, words, max_bits, key).where(F.col("component_id") == F.col(key)).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """Keep of each group of near copies the document with the smallest key; columns stay as they are.
+
+    Rows without key stay, and no other row goes because of them.
+    """
+    groups = near_groups(docs.where(F.col(key).isNotNull()), words, max_bits, key)
+    copies = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
+    return docs.join(copies, key, "left_anti")

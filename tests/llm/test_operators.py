@@ -103,6 +103,12 @@ def test_near_groups_equal_all_pairs(docs):
     assert {k: r.component_id for k, r in rows.items()} == group
 
 
+def test_rows_without_key_are_no_near_copies(spark):
+    rows = [(2, "a b c d"), (None, "a b c d"), (1, "a b c d"), (None, "e f g h")]
+    kept = simhash.keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, rows[1:]), key=str)
+
+
 def test_bk_tree_finds_what_a_scan_finds():
     rng = random.Random(2)
     values = [sum(1 << rng.randrange(12) for _ in range(4)) for _ in range(300)]
