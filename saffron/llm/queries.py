@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, contamination, language, lines, pii, quality, simhash, tokenfiles
+from saffron.llm import bpe, contamination, language, lines, pii, quality, sharding, simhash, tokenfiles
 from saffron.session import shared_dir
 
 
@@ -86,3 +86,12 @@ def token_files_of_documents(spark: SparkSession, root: str) -> DataFrame:
     tokenfiles.write_token_files(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return tokenfiles.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def shards_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents into forty shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.with_shards(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
