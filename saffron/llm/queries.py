@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saffron.llm import bpe, contamination, language, lines, pii, quality, sharding, simhash, tokenfiles
+from saffron.llm import bpe, contamination, language, lines, phrases, pii, quality, sharding, simhash, tokenfiles
 from saffron.session import shared_dir
 
 
@@ -95,3 +95,8 @@ def shards_of_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.with_shards(docs, 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrases_of_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
