@@ -13,7 +13,7 @@ lets through by mistake is counted for nothing, but exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,10 +27,9 @@ from saffron.llm.storage import stored
 
 # The filter has 2 ** FILTER_BITS bits; PART bytes of text are counted at a time.
 FILTER_BITS, PART = 26, 1 << 24
-# Share of the documents in the sample, and how often they must hold a phrase to propose it.
+# Share of the documents in the sample, and how often a part of them must hold a phrase to propose it.
 SAMPLE, PROPOSED = 0.1, 2
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-COUNTS = "lang string, size int, phrase string, hash long, n long"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -64,12 +63,13 @@ def _longer(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def count_phrases(texts: list[bytes], longest: int, now: np.ndarray | None = None, before: np.ndarray | None = None,
-                  seed: int = 0) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+def count_phrases(texts: list[bytes], longest: int, seed: int = 0, now: np.ndarray | None = None, before: np.ndarray | None = None,
+                  least: int = 1, named: bool = False) -> Iterator[tuple[int, pa.Array | None, np.ndarray, np.ndarray]]:
     """Yield (words, phrases, hashes, counts) for the phrases of one to ``longest`` words.
 
     Longer phrases are counted if the filter ``now`` knows all their parts,
     and none is counted that a pass with the filter ``before`` has counted.
+    With ``named``, the phrases themselves are told, but only those ``now`` knows.
     """
     words, pieces = _words(texts)
     coded = words.dictionary_encode()
@@ -79,14 +79,14 @@ def count_phrases(texts: list[bytes], longest: int, now: np.ndarray | None = Non
     phrases, hashes, code = vocabulary, own, ids
     valid, old = np.ones(len(ids), bool), np.full(len(ids), before is not None)
     for size in range(1, longest + 1):
-        counts = np.bincount(code[valid & ~old], minlength=len(phrases))
-        new = counts > 0
-        if new.any():
-            yield size, phrases.filter(pa.array(new)), hashes[new], counts[new]
+        counts = np.bincount(code[valid & ~old], minlength=len(hashes))
+        known = np.ones(len(hashes), bool) if now is None else _has(now, hashes)
+        told = (counts >= least) & (known if named else True)
+        if told.any():
+            yield size, phrases.filter(pa.array(told)) if named else None, hashes[told], counts[told]
         if size == longest or len(ids) <= size:
             return
-        if now is not None:
-            valid &= _has(now, hashes)[code]
+        valid &= known[code]
         if before is not None:
             old &= _has(before, hashes)[code]
         valid = valid[:-1] & valid[1:] & (pieces[:-size] == pieces[size:])
@@ -97,81 +97,87 @@ def count_phrases(texts: list[bytes], longest: int, now: np.ndarray | None = Non
         code = np.zeros(len(valid), np.int64)
         code[valid] = pairs.indices.to_numpy()
         start, last = np.divmod(pairs.dictionary.to_numpy(), len(vocabulary))
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(start)), vocabulary.take(pa.array(last)), " ")
+        if named:
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(start)), vocabulary.take(pa.array(last)), " ")
         hashes = _longer(hashes[start], own[last])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """The texts of each language, about PART bytes at a time."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
+    """The texts of each language, about PART bytes at a time, with a number for the language."""
     for batch in batches:
         places = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PART
         cuts = [0, *(np.flatnonzero(np.diff(places)) + 1), len(places)]
         for start, end in pairwise(cuts):
             part = batch.slice(start, end - start)
             for lang in part["lang"].unique():
-                yield lang.as_py(), part.filter(pc.equal(part["lang"], lang))["text"].cast(pa.binary()).to_pylist()
+                texts = part.filter(pc.equal(part["lang"], lang))["text"].cast(pa.binary()).to_pylist()
+                yield lang.as_py(), int(pd.util.hash_array(np.array([lang.as_py()], object), categorize=False)[0]), texts
 
 
-def _counter(longest: int, now: Callable, before: Callable) -> Callable:
-    """A function for mapInArrow; rows of no words tell how many words there are in all."""
+def _hashed(docs: DataFrame, longest: int, least: int = 1, now: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """Phrases as hashes, with the number of words in the last three bits, and counts of ``least`` or more in one part of the texts."""
+    now, before = (docs.sparkSession.sparkContext.broadcast(bits) for bits in (now, before))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in _parts(batches):
-            seed = int(pd.util.hash_array(np.array([lang], object), categorize=False)[0])
-            for size, phrases, hashes, counts in count_phrases(texts, longest, now(), before(), seed):
-                if size == 1 and before() is None:
-                    yield _batch(lang, 0, pa.array([""]), np.zeros(1, np.int64), np.array([counts.sum()]))
-                for at in range(0, len(phrases), 1 << 16):
-                    cut = slice(at, at + (1 << 16))
-                    yield _batch(lang, size, phrases[cut], hashes[cut].view(np.int64), counts[cut])
-    return count
+        for _, seed, texts in _parts(batches):
+            for size, _, hashes, counts in count_phrases(texts, longest, seed, now.value, before.value, least):
+                marked = (hashes & ~np.uint64(7) | np.uint64(size)).view(np.int64)
+                yield from pa.table({"hash": marked, "n": counts.astype(np.int64)}).to_batches(1 << 16)
+
+    return docs.mapInArrow(count, "hash long, n long")
+
 
+def _named(docs: DataFrame, longest: int, known: np.ndarray) -> DataFrame:
+    """Counts of the known phrases; rows of no words have the number of all words of a language."""
+    known = docs.sparkSession.sparkContext.broadcast(known)
 
-def _batch(lang: str, size: int, phrases: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * n, pa.string()), pa.array(np.full(n, size, np.int32)), phrases, pa.array(hashes), pa.array(counts.astype(np.int64))],
-        names=["lang", "size", "phrase", "hash", "n"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, seed, texts in _parts(batches):
+            yield _batch(lang, 0, pa.array([""]), np.array([len(_words(texts)[0])]))
+            for size, phrases, _, counts in count_phrases(texts, longest, seed, known.value, named=True):
+                for at in range(0, len(phrases), 1 << 16):
+                    yield _batch(lang, size, phrases[at : at + (1 << 16)], counts[at : at + (1 << 16)])
 
+    return docs.mapInArrow(count, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
-def _counted(docs: DataFrame, longest: int, now: np.ndarray | None, before: np.ndarray | None, least: int) -> DataFrame:
-    """Phrases that occur at least so often, and the number of words, of each language."""
-    context = docs.sparkSession.sparkContext
-    sent = [context.broadcast(bits) for bits in (now, before)]
-    counts = docs.mapInArrow(_counter(longest, *((lambda bits=bits: bits.value) for bits in sent)), COUNTS)
-    return counts.groupBy("lang", "size", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n")).where(
-        (F.col("n") >= least) | (F.col("size") == 0))
 
+def _batch(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), size, np.int32)), phrases, pa.array(counts.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
 
-def _filter(phrases: DataFrame) -> np.ndarray:
+
+def _filter(hashed: DataFrame) -> np.ndarray:
     """The filter that knows these phrases."""
     at = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    rows = phrases.where("size > 0").groupBy(F.shiftright(at, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 AS int))")).alias("bits")).toPandas()
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))
+    rows = hashed.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, lang: str = "lang", text: str = "text") -> DataFrame:
     """Return ``lang``, ``size`` (words), ``phrase`` and ``n`` of all phrases that occur ``least`` times or more.
 
-    Occurrences may overlap and never cross ``.,;:!?`` or a line end.  Each
-    language has its own counts; a null one is ``und``.  A row of size 0 has the
-    number of words of its language.  Null texts count as empty.
+    Phrases have up to seven words.  Occurrences may overlap and never cross
+    ``.,;:!?`` or a line end.  Each language has its own counts; a null one is
+    ``und``.  A row of size 0 has the number of words of its language.  Null
+    texts count as empty.
+
+    The passes count hashes, which are short to shuffle; phrases that share one
+    can only seem more frequent than they are.  A last pass counts by name what
+    they found.
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    now = _filter(_counted(docs.sample(SAMPLE, seed=1), longest, None, None, PROPOSED))
-    before, passes = None, []
+    now, before, frequent = _filter(_hashed(docs.sample(SAMPLE, seed=1), longest, PROPOSED)), None, np.uint64(0)
     while True:
-        passes.append(stored(_counted(docs, longest, now, before, least), "phrases"))
-        grown = now | _filter(passes[-1].where(F.col("size") < longest))
+        counts = _hashed(docs, longest, now=now, before=before).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        found = stored(counts.select("hash"), "phrases")
+        frequent = frequent | _filter(found)
+        grown = now | _filter(found.where(F.col("hash").bitwiseAND(7) < longest))
         if (grown == now).all():
-            break
+            return _named(docs, longest, frequent).where((F.col("n") >= least) | (F.col("size") == 0))
         before, now = now, grown
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found.drop("hash")
 
 
 def score(a: str, l: str, r: str) -> Column:
