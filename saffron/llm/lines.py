@@ -45,7 +45,7 @@ def _halves(words: Column) -> Column:
         sizes = [F.floor(F.size(tokens) / 2).cast("int"), F.floor((F.size(tokens) - 1) / 2).cast("int")]
         return F.array_distinct(F.array(*(
             F.xxhash64(F.lit(side), m, F.slice(tokens, 1 if side else -m, m)) for m in sizes for side in (0, 1))))
-    return F.when(F.size(words) >= SHORTEST - 1, bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(words).between(SHORTEST - 1, WIDE), bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _runs(hashes: Column) -> Column:
@@ -67,19 +67,18 @@ def _wide_keys(words: Column) -> Column:
         F.array().cast("array<bigint>"))
 
 
-def _letters(words: Column, known: Column) -> Column:
-    """A string with one character for each word, by its place in ``known``; surrogates are left out."""
+def _letters(hashes: Column) -> Column:
+    """A string with one character for each word; two words share one with a chance of one in a million."""
     def code(word: Column) -> Column:
-        return bound(F.array_position(known, word), lambda n: F.lpad(F.hex(F.when(n < 0xD800, n).otherwise(n + 0x800)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+        return bound(F.pmod(word, F.lit(0x110000 - 0x800)), lambda n: F.lpad(F.hex(F.when(n < 0xD800, n).otherwise(n + 0x800)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(F.transform(hashes, code), "")), "UTF-32")
 
 
 def _within_edits(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     """Positions ``at`` of pairs (at, first) whose word edit distance is small enough for their length."""
     both = pairs.join(wide.select("at", "hashes"), "at").join(wide.select(F.col("at").alias("first"), F.col("hashes").alias("others")), "first")
     edits = F.floor(F.greatest(F.size("hashes"), F.size("others")) / PER_EDIT).cast("int")
-    distance = bound(F.array_union("hashes", "others"), lambda known: F.call_function(
-        "levenshtein", _letters(F.col("hashes"), known), _letters(F.col("others"), known), edits))
+    distance = F.call_function("levenshtein", _letters(F.col("hashes")), _letters(F.col("others")), edits)
     return both.where(F.abs(F.size("hashes") - F.size("others")) <= edits).where(distance >= 0).select("at").distinct()
 
 
@@ -115,16 +114,17 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> Da
     """Positions of distinct lines that have an earlier near line."""
     halves = distinct.select("at", "id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a != b").select("half")
-    by_doc = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy(F.col("at.doc").alias(key)).agg(
+    by_doc = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
         F.collect_list("at.line").alias("_lines"))
-    chosen = docs.select(key, text).join(by_doc.hint("shuffle_hash"), key).select(key, F.explode(bound(
-        F.split(text, "\n"), lambda every: F.transform("_lines", lambda n: F.struct(n.alias("line"), every[n].alias("said"))))).alias("one"))
-    suspects = stored(chosen.select(F.struct(F.col(key).alias("doc"), F.col("one.line").alias("line")).alias("at"),
+    chosen = docs.select(key, text, F.xxhash64(text).alias("_mark")).join(by_doc.hint("shuffle_hash"), [key, "_mark"]).select(
+        key, "_mark", F.explode(bound(F.split(text, "\n"), lambda every: F.transform(
+            "_lines", lambda n: F.struct(n.alias("line"), every[n].alias("said"))))).alias("one"))
+    suspects = stored(chosen.select(F.struct(F.col(key).alias("doc"), F.col("_mark").alias("mark"), F.col("one.line").alias("line")).alias("at"),
                                     _words(F.col("one.said")).alias("words")), "suspects")
 
     hashed = bound(F.transform("words", lambda w: F.xxhash64(w)), lambda hashes: F.transform(
         F.sequence(F.lit(-1), F.size(hashes) - 1), lambda place: F.xxhash64(*_around(hashes, place))))
-    variants = stored(suspects.select("at", F.posexplode(hashed).alias("place", "variant")).withColumn("place", F.col("place") - 1), "variants")
+    variants = stored(suspects.where(F.size("words") <= WIDE).select("at", F.posexplode(hashed).alias("place", "variant")).withColumn("place", F.col("place") - 1), "variants")
     least = variants.groupBy("variant", "place").agg(F.min("at").alias("at")).select("variant", "place", F.struct("at", "place").alias("first"))
     across = least.groupBy("variant").agg(F.min(F.when(F.col("place") < 0, F.col("first"))).alias("whole"),
                                           F.min(F.when(F.col("place") >= 0, F.col("first"))).alias("cut"))
@@ -143,17 +143,18 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """Take repeated lines out of ``text`` and add ``removed_lines``, the number of lines taken out.
 
     All rows stay, also those left without text; blank lines, null texts and
-    rows without key are left alone.  Rows with the same key count as one
-    document.  A column already named ``removed_lines`` is replaced.
+    rows without key are left alone.  Rows with the same key and text count as
+    one document.  A column already named ``removed_lines`` is replaced.
     """
     docs = docs.drop("removed_lines")
-    said = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
-    said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "line").alias("at"), _words(F.col("said")).alias("words"))
+    said = docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("doc"), F.xxhash64(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
+    said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "mark", "line").alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
                                F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("halves")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "distinct")
     later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
-    gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key)).agg(
+    gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
         F.collect_set("at.line").alias("_gone"))
 
     def rest(every: Column) -> Column:
@@ -161,5 +162,5 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         return F.array_join(F.transform(left, lambda n: every[n]), "\n")
 
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(bound(F.split(text, "\n"), rest))
-    return docs.join(stored(gone, "gone").hint("shuffle_hash"), key, "left").select(
+    return docs.withColumn("_mark", F.xxhash64(text)).join(stored(gone, "gone").hint("shuffle_hash"), [key, "_mark"], "left").select(
         *(kept.alias(c) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))

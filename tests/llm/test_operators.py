@@ -132,6 +132,17 @@ def test_repeated_lines(spark):
     assert got == {1: (rows[0][1], 0), 2: ("", 3), 3: ("short lines\nb c d e f g h", 1), 4: (None, 0), None: ("short line", 0)}
 
 
+def test_rows_with_one_key_and_very_long_lines(spark):
+    long = [f"w{k * k % 9973}" for k in range(20000)]
+    near = " ".join([*long[:5000], "new", *long[5001:12000], *long[12001:]])
+    rows = [(1, "a b c d e f\nfirst of one key\n" + " ".join(long)), (1, "a b c d e f"), (1, "a b c d e f"), (2, near), (3, " ".join(long[:15000]))]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.removed_lines) for r in got if r.doc_id > 1) == [(2, 1), (3, 0)]
+    # Of the texts under one key, one keeps the line; the equal rows are one document.
+    assert sorted((r.text.split("\n")[0], r.removed_lines) for r in got if r.doc_id == 1) in (
+        [("", 1), ("", 1), ("a b c d e f", 0)], [("a b c d e f", 0), ("a b c d e f", 0), ("first of one key", 1)])
+
+
 def test_long_lines_with_several_changed_words(spark):
     rng = random.Random(7)
     texts = [prose(k, n).split() for k, n in enumerate((38, 40, 61, 61, 90, 150), 70)]
