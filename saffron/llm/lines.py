@@ -14,12 +14,11 @@ part, so the neighbourhood is made for a small part of the corpus.  Each
 variant remembers its earliest line only, so that a thousand versions of one
 line make a thousand comparisons, not half a million.
 
-Lines further apart meet through runs of words.  An edit changes RUN runs at
-most, so two lines within k edits share one of their first RUN * k + 1 runs, in
-any order that is the same for all lines.  Ordered by hash, these runs choose the
-lines to look at; ordered from rare to common among those, they choose the pairs
-whose edit distance is worked out.  Each line is held against the earliest under
-each run first, and against the others only if that finds none.
+Lines of more words meet through runs of words.  An edit changes RUN runs at most,
+so two lines within k edits share one of their first RUN * k + 1 runs, in any
+order that is the same for all lines.  Runs of the longest words come first, since
+few other lines have them.  Each line is held against the earliest under each run,
+and against the others only if that finds none.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from saffron.llm.text import bound
 
 SHORTEST = 5
 # Words for each edit, words of the shortest line that can be two edits from another, and words in a run.
-PER_EDIT, WIDE, RUN = 20, 38, 4
+PER_EDIT, WIDE, RUN = 20, 38, 2
 
 
 def _words(line: Column) -> Column:
@@ -48,55 +47,50 @@ def _halves(words: Column) -> Column:
     return F.when(F.size(words).between(SHORTEST - 1, WIDE), bound(words, keys)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _runs(hashes: Column) -> Column:
-    """Hashes of the distinct runs of RUN words."""
-    each = F.transform(F.slice(hashes, 1, F.size(hashes) - (RUN - 1)), lambda h, i: F.xxhash64(
-        h, *(F.get(hashes, i + k) for k in range(1, RUN))))
-    return F.array_distinct(each)
+def _runs(words: Column) -> Column:
+    """Hashes of the runs of RUN words, those with the most letters least."""
+    def keys(codes: Column) -> Column:
+        def key(_: Column, i: Column) -> Column:
+            run = [F.get(codes, i + k) for k in range(RUN)]
+            letters = sum(code.bitwiseAND(63) for code in run)
+            return F.shiftleft(63 * RUN - letters, 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*run), 9))
+        return F.transform(F.slice(codes, 1, F.size(codes) - (RUN - 1)), key)
 
-
-def _needed(size: Column) -> Column:
-    """How many first runs of a line of ``size`` words hold one that any near line has among its own."""
-    return F.floor(size / (PER_EDIT - 1)).cast("int") * RUN + 1
+    code = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(-64).bitwiseOR(F.least(F.char_length(w), F.lit(63)).cast("long")))
+    return bound(code, keys)
 
 
 def _wide_keys(words: Column) -> Column:
-    """The first runs of a long line by hash; none for a shorter one."""
-    runs = bound(F.transform(words, lambda w: F.xxhash64(w)), _runs)
-    return F.when(F.size(words) >= WIDE, F.slice(F.array_sort(runs), 1, _needed(F.size(words)))).otherwise(
+    """The first runs of a long line, as many as hold one that any near line has among its own; none for a shorter one."""
+    needed = F.floor(F.size(words) / (PER_EDIT - 1)).cast("int") * RUN + 1
+    return F.when(F.size(words) >= WIDE, F.slice(F.array_distinct(F.array_sort(_runs(words))), F.lit(1), needed)).otherwise(
         F.array().cast("array<bigint>"))
 
 
-def _letters(hashes: Column) -> Column:
+def _letters(words: Column) -> Column:
     """A string with one character for each word; two words share one with a chance of one in a million."""
     def code(word: Column) -> Column:
-        return bound(F.pmod(word, F.lit(0x110000 - 0x800)), lambda n: F.lpad(F.hex(F.when(n < 0xD800, n).otherwise(n + 0x800)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(F.transform(hashes, code), "")), "UTF-32")
+        return bound(F.pmod(F.xxhash64(word), F.lit(0x110000 - 0x800)), lambda n: F.lpad(F.hex(F.when(n < 0xD800, n).otherwise(n + 0x800)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
 
 def _within_edits(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     """Positions ``at`` of pairs (at, first) whose word edit distance is small enough for their length."""
-    both = pairs.join(wide.select("at", "hashes"), "at").join(wide.select(F.col("at").alias("first"), F.col("hashes").alias("others")), "first")
-    edits = F.floor(F.greatest(F.size("hashes"), F.size("others")) / PER_EDIT).cast("int")
-    distance = F.call_function("levenshtein", _letters(F.col("hashes")), _letters(F.col("others")), edits)
-    return both.where(F.abs(F.size("hashes") - F.size("others")) <= edits).where(distance >= 0).select("at").distinct()
-
-
-def _wide_lines(suspects: DataFrame, known: DataFrame) -> DataFrame:
-    """Positions of long lines that have an earlier line within their edits, without those in ``known``."""
-    hashed = suspects.where(F.size("words") >= WIDE).select("at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    wide = stored(hashed.select("at", "hashes", _runs(F.col("hashes")).alias("runs")), "wide")
-    each = wide.select("at", F.size("hashes").alias("size"), F.explode("runs").alias("run"))
-    counts = each.groupBy("run").agg(F.count("*").alias("n"))
-    rare = each.join(counts, "run").groupBy("at", "size").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
-    keys = stored(rare.select("at", "size", F.explode(F.slice("runs", 1, _needed(F.col("size")))).alias("one")).where("one.n > 1").select(
-        "at", "size", F.col("one.run").alias("run")), "runs")
-    earliest = keys.groupBy("run").agg(F.min("at").alias("first"))
-    open_keys = keys.join(known, "at", "left_anti")
-    found = stored(_within_edits(open_keys.join(earliest, "run").where("first < at").select("at", "first").distinct(), wide), "found")
-    others = keys.select("run", F.col("at").alias("first"), F.col("size").alias("other")).join(earliest.withColumnRenamed("first", "least"), "run").where("first != least")
+    both = pairs.join(wide, "at").join(wide.select(F.col("at").alias("first"), F.col("said").alias("other")), "first")
+    edits = F.floor(F.greatest(F.char_length("said"), F.char_length("other")) / PER_EDIT).cast("int")
+    return both.where(F.call_function("levenshtein", F.col("said"), F.col("other"), edits) >= 0).select("at").distinct()
+
+
+def _wide_lines(suspects: DataFrame, keys: DataFrame) -> DataFrame:
+    """Positions of long lines that have an earlier line within their edits; ``keys`` has the runs they share."""
+    wide = stored(suspects.where(F.size("words") >= WIDE).select("at", _letters(F.col("words")).alias("said")), "wide")
+    keys = keys.where(F.col("size") >= WIDE)
+    earliest = keys.groupBy("key").agg(F.min("at").alias("first"))
+    found = stored(_within_edits(keys.join(earliest, "key").where("first < at").select("at", "first").distinct(), wide), "found")
+    others = keys.select("key", F.col("at").alias("first"), F.col("size").alias("other")).join(
+        earliest.withColumnRenamed("first", "least"), "key").where("first != least")
     near = F.abs(F.col("size") - F.col("other")) <= F.floor(F.greatest("size", "other") / PER_EDIT)
-    rest = open_keys.join(found, "at", "left_anti").join(others.drop("least"), "run").where((F.col("first") < F.col("at")) & near)
+    rest = keys.join(found, "at", "left_anti").join(others.drop("least"), "key").where((F.col("first") < F.col("at")) & near)
     return found.unionByName(_within_edits(rest.select("at", "first").distinct(), wide))
 
 
@@ -112,9 +106,10 @@ def _without(words: Column, place: Column) -> Column:
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
     """Positions of distinct lines that have an earlier near line."""
-    halves = distinct.select("at", "id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a != b").select("half")
-    by_doc = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
+    each = distinct.select("at", "id", "size", F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a != b").select("key")
+    keys = stored(each.drop("id").join(shared, "key", "left_semi"), "keys")
+    by_doc = keys.select("at").distinct().groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
         F.collect_list("at.line").alias("_lines"))
     chosen = docs.select(key, text, F.xxhash64(text).alias("_mark")).join(by_doc.hint("shuffle_hash"), [key, "_mark"]).select(
         key, "_mark", F.explode(bound(F.split(text, "\n"), lambda every: F.transform(
@@ -136,7 +131,7 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> Da
     long = F.greatest(F.size("words"), F.size("others")) >= SHORTEST
     same = _without(F.col("words"), F.col("place")) == _without(F.col("others"), F.col("first_place"))
     close = stored(both.where(long & same).select("at").distinct(), "close")
-    return close.unionByName(_wide_lines(suspects, close))
+    return close.unionByName(_wide_lines(suspects, keys))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,8 +146,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         F.col(key).alias("doc"), F.xxhash64(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
     said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "mark", "line").alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
-                               F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("halves")), "lines")
-    distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "distinct")
+                               F.size("words").alias("size"), F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
+    distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
     later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
     gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
         F.collect_set("at.line").alias("_gone"))
