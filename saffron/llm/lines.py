@@ -81,17 +81,36 @@ def _within_edits(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     return both.where(F.call_function("levenshtein", F.col("said"), F.col("other"), edits) >= 0).select("at").distinct()
 
 
+def _parities(words: Column) -> list[Column]:
+    """128 bits that tell whether the words of each hash are odd in number; an edit changes two of them at most."""
+    def bits(side: int) -> Column:
+        def flipped(bits: Column, hashed: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, 1).bitwiseAND(63).cast("int"))
+            return F.when(hashed.bitwiseAND(1) == side, bits.bitwiseXOR(bit)).otherwise(bits)
+        return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), F.lit(0).cast("long"), flipped)
+    return [bits(0).alias("even"), bits(1).alias("odd")]
+
+
 def _wide_lines(suspects: DataFrame, keys: DataFrame) -> DataFrame:
-    """Positions of long lines that have an earlier line within their edits; ``keys`` has the runs they share."""
-    wide = stored(suspects.where(F.size("words") >= WIDE).select("at", _letters(F.col("words")).alias("said")), "wide")
-    keys = keys.where(F.col("size") >= WIDE)
-    earliest = keys.groupBy("key").agg(F.min("at").alias("first"))
-    found = stored(_within_edits(keys.join(earliest, "key").where("first < at").select("at", "first").distinct(), wide), "found")
-    others = keys.select("key", F.col("at").alias("first"), F.col("size").alias("other")).join(
-        earliest.withColumnRenamed("first", "least"), "key").where("first != least")
-    near = F.abs(F.col("size") - F.col("other")) <= F.floor(F.greatest("size", "other") / PER_EDIT)
-    rest = keys.join(found, "at", "left_anti").join(others.drop("least"), "key").where((F.col("first") < F.col("at")) & near)
-    return found.unionByName(_within_edits(rest.select("at", "first").distinct(), wide))
+    """Positions of long lines that have an earlier line within their edits; ``keys`` has the runs they share.
+
+    Lines under one run are paired only if their parities allow so few edits.
+    """
+    wide = stored(suspects.where(F.size("words") >= WIDE).select(
+        "at", F.size("words").alias("size"), _letters(F.col("words")).alias("said"), *_parities(F.col("words"))), "wide")
+    keys = stored(keys.select("at", "key").join(wide.drop("said"), "at"), "runs")
+    earlier = keys.select("key", *(F.col(c).alias(f"{c}_") for c in ("at", "size", "even", "odd")))
+    edits = F.floor(F.greatest("size", "size_") / PER_EDIT)
+    changed = F.bit_count(F.col("even").bitwiseXOR(F.col("even_"))) + F.bit_count(F.col("odd").bitwiseXOR(F.col("odd_")))
+    near = (F.col("at_") < F.col("at")) & (F.abs(F.col("size") - F.col("size_")) <= edits) & (changed <= 2 * edits)
+
+    def found(lines: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = lines.join(others, "key").where(near).select("at", F.col("at_").alias("first")).distinct()
+        return stored(_within_edits(pairs, wide.select("at", "said")), "found")
+
+    first = earlier.groupBy("key").agg(F.min(F.struct("at_", "size_", "even_", "odd_")).alias("least")).select("key", "least.*")
+    near_first = found(keys, first)
+    return near_first.unionByName(found(keys.join(near_first, "at", "left_anti"), earlier))
 
 
 def _around(words: Column, place: Column) -> tuple[Column, Column]:
