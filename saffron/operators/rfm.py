@@ -33,8 +33,7 @@ def snapshot_time(tx: DataFrame) -> _dt.datetime | None:
 def rfm_metrics(tx: DataFrame, entity: str = "OrderID", snapshot: _dt.datetime | None = None) -> DataFrame:
     """Per entity: Recency (whole days to the snapshot), Frequency (lines with
     an item name), Monetary (revenue) and OrderDate (latest time)."""
-    snap = snapshot if snapshot is not None else snapshot_time(tx)
-    per = (
+    totals = (
         tx.where(F.col(entity).isNotNull())
         .groupBy(entity)
         .agg(
@@ -43,9 +42,14 @@ def rfm_metrics(tx: DataFrame, entity: str = "OrderID", snapshot: _dt.datetime |
             zero_money(F.sum("line_revenue")).alias("Monetary"),
         )
     )
+    return with_recency(totals, snapshot if snapshot is not None else snapshot_time(tx), entity)
+
+
+def with_recency(totals: DataFrame, snapshot: _dt.datetime | None, entity: str = "OrderID") -> DataFrame:
+    """RFM metrics from each entity's OrderDate, Frequency and Monetary."""
     # from text, so no time zone (of the session or of Python) can shift it
-    snap_lit = F.lit(snap.isoformat(sep=" ") if snap is not None else None).cast("timestamp_ntz")
-    return per.select(
+    snap_lit = F.lit(snapshot.isoformat(sep=" ") if snapshot is not None else None).cast("timestamp_ntz")
+    return totals.select(
         entity,
         elapsed_days("OrderDate", snap_lit).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),

@@ -75,7 +75,11 @@ def moving_averages(daily: DataFrame, sizes: Sequence[int] = MEAN_SIZES, by: Seq
 
 def daily_features(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The forecaster's table: daily totals, calendar, trend, lags and prior means."""
-    daily = daily_sales(tx, by)
+    return series_features(daily_sales(tx, by), by)
+
+
+def series_features(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Calendar, trend, lags and prior means of daily totals."""
     feats = add_prior_means(add_lags(add_trend(add_calendar(daily), by), by=by), by=by)
     return feats.select(
         *by, "date", "revenue", "profit", "quantity", "n_orders", "day_of_week", "month",

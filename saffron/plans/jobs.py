@@ -8,6 +8,8 @@ decides when to run it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -619,6 +621,27 @@ def build_analytics_store(spark: SparkSession, root: str) -> DataFrame:
     return build_tables(spark, read_order_lines(spark, root), read_lexicon(spark, root), store)
 
 
+def refresh_analytics_store(spark: SparkSession, root: str, since: str = "2025-02-01 00:00:00") -> DataFrame:
+    """Bring the store up to date with the lines received since a time; what that changes in each table.
+
+    A store that does not exist yet is first made from the lines received before.
+    """
+    from saffron.plans import refresh
+    from saffron.session import input_key, work_dir
+    from saffron.sources import read_lexicon
+
+    store = work_dir(spark, "refreshed", input_key(root))
+    lines, lexicon = read_order_lines(spark, root), read_lexicon(spark, root)
+    earlier = F.col("received_at") < F.lit(since).cast("timestamp_ntz")
+    if not refresh.versions(spark, store):
+        refresh.refresh(lines.where(earlier), lexicon, store)
+    after = refresh.refresh(lines, lexicon, store)
+    limit = _dt.datetime.fromisoformat(since)
+    states = refresh.versions(spark, store)
+    before = [v for v in states if v.received is None or v.received < limit] or states[:1]
+    return refresh.changes(spark, before[-1], after)
+
+
 def published_lexicon_item_sentiment(spark: SparkSession, root: str, lexicon_root: str | None = None) -> DataFrame:
     """Product rows scored with the full valence-aware rule set.
 
