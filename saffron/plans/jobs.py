@@ -513,6 +513,12 @@ def cluster_k_selection(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, silhouette double, chosen boolean")
 
 
+def rfm_cluster_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well the clusters of the rfm table separate the orders: their number and mean silhouette."""
+    result, orders = _clusters(spark, root)
+    return spark.createDataFrame([(result.k, orders.count(), result.silhouette)], "k int, orders long, silhouette double")
+
+
 def rfm_lloyd_clusters(spark: SparkSession, root: str) -> DataFrame:
     from saffron.ml.clustering import cluster_features, fixed_start_clusters
 
