@@ -469,6 +469,13 @@ def revenue_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataF
     return forecast.recursive_forecast(daily_table(spark, root), trees, horizon)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far off the 30-day forecast would have been at the end of each past quarter, beside a simple baseline."""
+    from saffron.ml.backtest import backtest
+
+    return backtest(daily_table(spark, root).checkpoint())
+
+
 # -- clustering --------------------------------------------------------------------
 
 def rfm_cluster_features(spark: SparkSession, root: str) -> DataFrame:
