@@ -34,6 +34,11 @@ SHORTEST = 5
 PER_EDIT, WIDE, RUN = 20, 38, 2
 
 
+def _mark(text: str) -> Column:
+    """Tells texts under one key apart, above the line number in a position."""
+    return F.shiftleft(F.xxhash64(text).bitwiseAND(0xFFFF), 32)
+
+
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, r"\s+"), "")
 
@@ -125,16 +130,15 @@ def _without(words: Column, place: Column) -> Column:
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
     """Positions of distinct lines that have an earlier near line."""
-    each = distinct.select("at", "id", "size", F.explode("keys").alias("key"))
-    shared = each.groupBy("key").agg(F.min("id.a").alias("a"), F.max("id.a").alias("b")).where("a != b").select("key")
-    keys = stored(each.drop("id").join(shared, "key", "left_semi"), "keys")
-    by_doc = keys.select("at").distinct().groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
-        F.collect_list("at.line").alias("_lines"))
-    chosen = docs.select(key, text, F.xxhash64(text).alias("_mark")).join(by_doc.hint("shuffle_hash"), [key, "_mark"]).select(
-        key, "_mark", F.explode(bound(F.split(text, "\n"), lambda every: F.transform(
-            "_lines", lambda n: F.struct(n.alias("line"), every[n].alias("said"))))).alias("one"))
-    suspects = stored(chosen.select(F.struct(F.col(key).alias("doc"), F.col("_mark").alias("mark"), F.col("one.line").alias("line")).alias("at"),
-                                    _words(F.col("one.said")).alias("words")), "suspects")
+    each = distinct.select("at.doc", "at.line", "size", F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    keys = stored(each.join(shared, "key", "left_semi").select(F.struct("doc", "line").alias("at"), "size", "key"), "keys")
+    mark = F.shiftright("at.line", 32)
+    by_doc = keys.select("at").distinct().groupBy(F.col("at.doc").alias(key), mark.alias("_mark")).agg(F.collect_list("at.line").alias("_lines"))
+    chosen = docs.select(key, text, F.shiftright(_mark(text), 32).alias("_mark")).join(by_doc.hint("shuffle_hash"), [key, "_mark"]).select(
+        F.col(key).alias("doc"), F.explode(bound(F.split(text, "\n"), lambda every: F.transform(
+            "_lines", lambda n: F.struct(n.alias("line"), F.get(every, n.bitwiseAND(0x7FFFFFFF).cast("int")).alias("said"))))).alias("one"))
+    suspects = stored(chosen.select(F.struct("doc", "one.line").alias("at"), _words(F.coalesce("one.said", F.lit(""))).alias("words")), "suspects")
 
     hashed = bound(F.transform("words", lambda w: F.xxhash64(w)), lambda hashes: F.transform(
         F.sequence(F.lit(-1), F.size(hashes) - 1), lambda place: F.xxhash64(*_around(hashes, place))))
@@ -162,19 +166,19 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     docs = docs.drop("removed_lines")
     said = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.xxhash64(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
-    said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", "mark", "line").alias("at"), _words(F.col("said")).alias("words"))
+        F.col(key).alias("doc"), _mark(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
+    said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", (F.col("mark") + F.col("line")).alias("line")).alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
                                F.size("words").alias("size"), F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
     later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
-    gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key), F.col("at.mark").alias("_mark")).agg(
-        F.collect_set("at.line").alias("_gone"))
+    gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(
+        F.collect_set(F.col("at.line").bitwiseAND(0x7FFFFFFF).cast("int")).alias("_gone"))
 
     def rest(every: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_gone"))
         return F.array_join(F.transform(left, lambda n: every[n]), "\n")
 
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(bound(F.split(text, "\n"), rest))
-    return docs.withColumn("_mark", F.xxhash64(text)).join(stored(gone, "gone").hint("shuffle_hash"), [key, "_mark"], "left").select(
+    return docs.withColumn("_mark", F.shiftright(_mark(text), 32)).join(stored(gone, "gone").hint("shuffle_hash"), [key, "_mark"], "left").select(
         *(kept.alias(c) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))

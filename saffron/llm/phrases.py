@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from saffron.llm.storage import stored
 
 # The filter has 2 ** FILTER_BITS bits; PART bytes of text are counted at a time.
-FILTER_BITS, PART = 26, 1 << 24
+FILTER_BITS, PART = 26, 1 << 23
 # Share of the documents in the sample, and how often a part of them must hold a phrase to propose it.
 SAMPLE, PROPOSED = 0.1, 2
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
