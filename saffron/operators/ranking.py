@@ -101,6 +101,46 @@ def rank_score(rank: Column | str, n: Column | str | int, q: int = 5) -> Column:
     return F.when(total <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div)).cast("int")
 
 
+def rows_at(df: DataFrame, value: str, key: str, ranks: Sequence[int], step: int = 3) -> list[tuple]:
+    """The (value, key) pairs at these 1-based ranks, by value, then key as text, found by counting instead of sorting.
+
+    One pass counts rows per value, which tells the value at each rank.  Where
+    rows share it, further passes count them by the beginnings of their keys,
+    ``step`` characters longer each time, until a whole key is left.
+    """
+    ends = df.groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")).withColumn("end", F.sum("n").over(Window.orderBy("v")))
+    wanted = F.filter(F.array(*map(F.lit, ranks)), lambda r: (r <= F.col("end")) & (r > F.col("end") - F.col("n")))
+    found = {row["rank"]: (row["v"], "", row["rank"] - row["before"])
+             for row in ends.select("v", (F.col("end") - F.col("n")).alias("before"), F.explode(wanted).alias("rank")).collect()}
+    text, length, open_ranks = F.col(key).cast("string"), 0, set(found)
+    while open_ranks:
+        length += step
+        groups = sorted({found[r][:2] for r in open_ranks})
+        group = F.coalesce(*(F.when((F.col(value) == v) & text.startswith(start), i) for i, (v, start) in enumerate(groups)))
+        counts: dict[int, list] = {}
+        for row in df.groupBy(group.alias("g"), F.substring(text, 1, length).alias("start")).count().where("g IS NOT NULL").collect():
+            counts.setdefault(row["g"], []).append((row["start"], row["count"]))
+        for r in list(open_ranks):
+            v, start, place = found[r]
+            for longer, n in sorted(counts[groups.index((v, start))]):
+                if place <= n:
+                    break
+                place -= n
+            found[r] = v, longer, place
+            if len(longer) < length:
+                open_ranks.remove(r)
+    return [found[r][:2] for r in ranks]
+
+
+def ranked_score(df: DataFrame, value: str, key: str, n: int, q: int = 5) -> Column:
+    """The score that ``rank_score`` gives each of the ``n`` rows for its rank by value, then key as text."""
+    if n < 2:
+        return F.lit(1)
+    last = [s * (n - 1) // q + 1 for s in range(1, q)]
+    above = [(F.col(value) > v) | ((F.col(value) == v) & (F.col(key).cast("string") > k)) for v, k in rows_at(df, value, key, last)]
+    return sum((c.cast("int") for c in above), F.lit(1))
+
+
 def row_hash(cols: Sequence[str], seed: int) -> Column:
     """A repeatable 64-bit hash of a row's values and a seed."""
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

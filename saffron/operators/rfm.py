@@ -1,9 +1,9 @@
 """Recency, frequency and monetary (RFM) scoring per order.
 
 There is no customer id in the sales data, so the entity is the order.
-The snapshot time is one aggregated value, read back as a literal; the F
-and M scores need an exact unique rank over all orders, built by
-:func:`saffron.operators.ranking.global_rank` so no task holds every order.
+The snapshot time is one aggregated value, read back as a literal.  The F
+and M scores cut an exact unique ranking of all orders in equal parts; the
+orders at the cuts are found by counting, so none is sorted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saffron.functions import elapsed_days, zero_money
-from saffron.operators.ranking import global_rank, quantile_edges, quantile_score, rank_score
+from saffron.operators.ranking import quantile_edges, quantile_score, ranked_score
 from saffron.operators.sales import add_share
 from saffron.session import ensure_checkpoint_dir
 
@@ -24,25 +24,27 @@ RFM_COLUMNS = [
 ]
 
 
-def snapshot_time(tx: DataFrame) -> _dt.datetime | None:
-    """The latest InvoiceDate plus one day."""
-    latest = tx.agg(F.max("InvoiceDate")).first()[0]
-    return None if latest is None else latest + _dt.timedelta(days=1)
-
-
 def rfm_metrics(tx: DataFrame, entity: str = "OrderID", snapshot: _dt.datetime | None = None) -> DataFrame:
     """Per entity: Recency (whole days to the snapshot), Frequency (lines with
-    an item name), Monetary (revenue) and OrderDate (latest time)."""
+    an item name), Monetary (revenue) and OrderDate (latest time).
+
+    The totals are checkpointed, so that lines are read once: the snapshot is
+    found in the totals, of which one belongs to the lines without an id.
+    """
+    ensure_checkpoint_dir(tx.sparkSession)
     totals = (
-        tx.where(F.col(entity).isNotNull())
-        .groupBy(entity)
+        tx.groupBy(entity)
         .agg(
             F.max("InvoiceDate").alias("OrderDate"),
             F.count("Description").alias("Frequency"),
             zero_money(F.sum("line_revenue")).alias("Monetary"),
         )
+        .checkpoint(eager=True)
     )
-    return with_recency(totals, snapshot if snapshot is not None else snapshot_time(tx), entity)
+    if snapshot is None:
+        latest = totals.agg(F.max("OrderDate")).first()[0]
+        snapshot = latest and latest + _dt.timedelta(days=1)
+    return with_recency(totals.where(F.col(entity).isNotNull()), snapshot, entity)
 
 
 def with_recency(totals: DataFrame, snapshot: _dt.datetime | None, entity: str = "OrderID") -> DataFrame:
@@ -79,17 +81,13 @@ def rfm_scores(metrics: DataFrame, entity: str = "OrderID", q: int = 5) -> DataF
     to 1.  F and M: a unique rank by (value, id as text), cut into q equal
     rank ranges, so equal values may score differently.
     """
-    ensure_checkpoint_dir(metrics.sparkSession)
-    metrics = metrics.checkpoint(eager=True)
     edges = quantile_edges(metrics, "Recency", q)
     n = metrics.count()
-    with_f = global_rank(metrics, ["Frequency", entity], alias="_rf")
-    with_m = global_rank(with_f, ["Monetary", entity], alias="_rm")
-    scored = with_m.select(
+    scored = metrics.select(
         entity, "Recency", "Frequency", "Monetary", "OrderDate",
         quantile_score("Recency", edges, q, reverse=True).alias("R_Score"),
-        rank_score("_rf", n, q).alias("F_Score"),
-        rank_score("_rm", n, q).alias("M_Score"),
+        ranked_score(metrics, "Frequency", entity, n, q).alias("F_Score"),
+        ranked_score(metrics, "Monetary", entity, n, q).alias("M_Score"),
     )
     return scored.withColumn("RFM_Total", (F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).cast("int")) \
         .withColumn("Segment", rfm_segment("R_Score", "F_Score", "M_Score"))

@@ -76,3 +76,13 @@ def test_sample_rows_exact_size_and_repeatable(spark):
     s2 = {r.k for r in ranking.sample_rows(df, "k", 1000, 42).collect()}
     assert len(s1) == 1000 and s1 == s2
     assert ranking.sample_rows(df.limit(10), "k", 1000, 42).count() == 10
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.text("019aé", max_size=9)), min_size=1, max_size=50, unique_by=lambda r: r[1]))
+def test_scores_by_counting_equal_scores_by_rank(spark, rows):
+    df, n = spark.createDataFrame(rows, "v int, k string"), len(rows)
+    got = {r.k: r.score for r in df.select("k", ranking.ranked_score(df, "v", "k", n).cast("int").alias("score")).collect()}
+    assert [got[k] for _, k in sorted(rows)] == (_scores_by_rule(n) if n > 1 else [1])
+    ranks = list(range(1, n + 1))
+    assert ranking.rows_at(df, "v", "k", ranks) == sorted(rows)
