@@ -1,7 +1,8 @@
 """Range coder for blocks of token ids, with a model that learns as it goes.
 
 The two ids before a place, and the one before it, each remember which id came
-next the last time.  How often such a guess was right, seen from orders two,
+next the last time; where neither was seen yet, the block's most frequent id is
+expected.  How often such a guess was right, seen from orders two,
 one and nought, gives three chances that a small mixer weighs into one; that
 chance codes whether the guess holds.  Ids that were not guessed are coded by
 the learned shares of their lengths in bits.
@@ -20,7 +21,8 @@ import numpy as np
 
 BLOCK = 2048
 SLOTS = 4096
-LENGTH = np.array([int(i).bit_length() for i in range(1 << 17)], np.int64)
+IDS = 1 << 17
+LENGTH = np.array([int(i).bit_length() for i in range(IDS)], np.int64)
 STRETCH = np.array([round(256 * np.log((p + 0.5) / (4095.5 - p))) for p in range(4096)], np.int64)
 SQUASH = np.array([min(4080, max(16, round(4096 / (1 + np.exp(-x / 256))))) for x in range(-2047, 2048)], np.int64)
 NEAR, LOW = np.uint64(1 << 48), np.uint64((1 << 32) - 1)
@@ -34,6 +36,8 @@ class Model:
         self.rows = np.arange(blocks)
         self.one, self.two = (np.zeros((blocks, SLOTS), np.int32) for _ in range(2))
         self.sure = np.zeros((blocks, SLOTS), np.int8)
+        self.counts = np.zeros((blocks, SLOTS), np.int16)
+        self.common, self.most = np.full(blocks, -1), np.zeros(blocks, np.int16)
         self.rates = np.full((3, blocks, 8), 1024, np.int64)
         self.weights = np.full((3, blocks), 22000, np.int64)
         self.lengths = np.ones((blocks, 18), np.int64)
@@ -44,7 +48,7 @@ class Model:
         a, b = self.last
         self.at_one, self.at_two = a * 40503 % 65521 % SLOTS, (a * 40503 + b * 30011) % 65521 % SLOTS
         two, one = self.two[self.rows, self.at_two], self.one[self.rows, self.at_one]
-        self.guessed = np.where(two > 0, two, one).astype(np.int64) - 1
+        self.guessed = np.where(two > 0, two - 1, np.where(one > 0, one - 1, self.common)).astype(np.int64)
         seen = self.sure[self.rows, self.at_two].astype(np.int64)
         self.contexts = (seen + 4 * (two > 0), (one - 1 == self.guessed) + 2 * (two > 0) + 4 * (one > 0), 0 * a)
         self.chances = [r[self.rows, c] for r, c in zip(self.rates, self.contexts, strict=True)]
@@ -61,6 +65,11 @@ class Model:
         seen = self.sure[self.rows, self.at_two]
         self.sure[self.rows, self.at_two] = np.where(hit, np.minimum(seen + 1, 3), 0)
         self.one[self.rows, self.at_one] = self.two[self.rows, self.at_two] = ids + 1
+        slot = ids % SLOTS
+        self.counts[self.rows, slot] += 1
+        count = self.counts[self.rows, slot]
+        more = count > self.most
+        self.common, self.most = np.where(more, ids, self.common), np.where(more, count, self.most)
         self.last[1], self.last[0] = self.last[0], ids
 
 
@@ -97,6 +106,8 @@ def _literal(model: Model, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """Code ids below 2**17 in blocks of BLOCK; each block holds its checksum, its count and its words."""
+    if len(ids) and ids.max() >= IDS:
+        raise ValueError(f"token ids must be below {IDS}, got {ids.max()}")
     count = -(-len(ids) // BLOCK)
     table = np.zeros((count, BLOCK), np.int64)
     table.reshape(-1)[: len(ids)] = ids
@@ -178,7 +189,7 @@ def decode(blocks: list[bytes]) -> np.ndarray:
             fill()
             model.lengths[missed, size] += 8
             now[missed] = first + rest
-        table[:, i] = np.clip(now, 0, (1 << 17) - 1)
+        table[:, i] = np.clip(now, 0, IDS - 1)
         model.learn(table[:, i])
     out = []
     for row, block in enumerate(blocks):

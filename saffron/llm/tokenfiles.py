@@ -21,8 +21,8 @@ from saffron.llm import rangecoder
 from saffron.llm.bpe import PLAIN
 
 # Ids that are coded side by side, and runs of text that a task remembers.
-ROW_IDS = 4_000_000
-REMEMBERED = 300_000
+ROW_IDS = 2_000_000
+REMEMBERED = 100_000
 
 
 class Encoder:

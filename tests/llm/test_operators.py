@@ -90,6 +90,16 @@ def test_range_coder_finds_damage():
     with pytest.raises(ValueError):
         rangecoder.decode([bytes(damaged)])
     assert zlib.crc32(b"") == 0 and len(rangecoder.decode([])) == 0
+    with pytest.raises(ValueError):
+        rangecoder.encode(np.array([1, rangecoder.IDS], np.uint32))
+
+
+def test_frequent_ids_take_less_room():
+    rng = np.random.default_rng(1)
+    rare = rng.integers(0, 50000, 4096).astype(np.uint32)
+    often = np.where(rng.random(4096) < 0.5, np.uint32(40000), rare)
+    sizes = [sum(map(len, rangecoder.encode(ids))) for ids in (rare, often)]
+    assert (rangecoder.decode(rangecoder.encode(often)) == often).all() and sizes[1] < 0.75 * sizes[0]
 
 
 def test_near_groups_equal_all_pairs(docs):
