@@ -128,11 +128,12 @@ def _without(words: Column, place: Column) -> Column:
     return F.concat(*_around(words, place))
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame, key: str, text: str) -> DataFrame:
-    """Positions of distinct lines that have an earlier near line."""
-    each = distinct.select("at.doc", "at.line", "size", F.explode("keys").alias("key"))
-    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keys = stored(each.join(shared, "key", "left_semi").select(F.struct("doc", "line").alias("at"), "size", "key"), "keys")
+def _near_lines(docs: DataFrame, lines: DataFrame, copies: DataFrame, key: str, text: str) -> DataFrame:
+    """Positions of lines, other than the copies, that have an earlier near line."""
+    each = lines.select("id.a", "at.doc", "at.line", "size", F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.min("a").alias("a"), F.max("a").alias("b")).where("a != b").select("key")
+    keys = each.drop("a").join(shared, "key", "left_semi").select(F.struct("doc", "line").alias("at"), "size", "key")
+    keys = stored(keys.join(copies, "at", "left_anti"), "keys")
     mark = F.shiftright("at.line", 32)
     by_doc = keys.select("at").distinct().groupBy(F.col("at.doc").alias(key), mark.alias("_mark")).agg(F.collect_list("at.line").alias("_lines"))
     chosen = docs.select(key, text, F.shiftright(_mark(text), 32).alias("_mark")).join(by_doc.hint("shuffle_hash"), [key, "_mark"]).select(
@@ -170,9 +171,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", (F.col("mark") + F.col("line")).alias("line")).alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
                                F.size("words").alias("size"), F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
-    distinct = stored(lines.groupBy("id").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
-    later = lines.select("at", "id").join(distinct.select("id", F.col("at").alias("first")), "id").where("at != first").select("at")
-    gone = later.unionByName(_near_lines(docs, distinct, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(
+    firsts = lines.groupBy("id").agg(F.min("at").alias("first"))
+    copies = stored(lines.select("at", "id").join(firsts, "id").where("at != first").select("at"), "copies")
+    gone = copies.unionByName(_near_lines(docs, lines, copies, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(
         F.collect_set(F.col("at.line").bitwiseAND(0x7FFFFFFF).cast("int")).alias("_gone"))
 
     def rest(every: Column) -> Column:

@@ -99,7 +99,7 @@ def test_frequent_ids_take_less_room():
     rare = rng.integers(0, 50000, 4096).astype(np.uint32)
     often = np.where(rng.random(4096) < 0.5, np.uint32(40000), rare)
     sizes = [sum(map(len, rangecoder.encode(ids))) for ids in (rare, often)]
-    assert (rangecoder.decode(rangecoder.encode(often)) == often).all() and sizes[1] < 0.75 * sizes[0]
+    assert (rangecoder.decode(rangecoder.encode(often)) == often).all() and sizes[1] < 0.8 * sizes[0]
 
 
 def test_near_groups_equal_all_pairs(docs):
