@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saffron.llm.storage import stored
+from saffron.llm.storage import scratch, stored
 from saffron.llm.text import bound
 
 SHORTEST = 5
@@ -158,14 +158,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame, copies: DataFrame, key: str,
     return close.unionByName(_wide_lines(suspects, keys))
 
 
-def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Take repeated lines out of ``text`` and add ``removed_lines``, the number of lines taken out.
-
-    All rows stay, also those left without text; blank lines, null texts and
-    rows without key are left alone.  Rows with the same key and text count as
-    one document.  A column already named ``removed_lines`` is replaced.
-    """
-    docs = docs.drop("removed_lines")
+def _repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The numbers of the lines to take out of each document."""
     said = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), _mark(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
     said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", (F.col("mark") + F.col("line")).alias("line")).alias("at"), _words(F.col("said")).alias("words"))
@@ -173,13 +167,25 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                                F.size("words").alias("size"), F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
     firsts = lines.groupBy("id").agg(F.min("at").alias("first"))
     copies = stored(lines.select("at", "id").join(firsts, "id").where("at != first").select("at"), "copies")
-    gone = copies.unionByName(_near_lines(docs, lines, copies, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(
+    return copies.unionByName(_near_lines(docs, lines, copies, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(
         F.collect_set(F.col("at.line").bitwiseAND(0x7FFFFFFF).cast("int")).alias("_gone"))
 
+
+def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Take repeated lines out of ``text`` and add ``removed_lines``, the number of lines taken out.
+
+    All rows stay, also those left without text; blank lines, null texts and
+    rows without key are left alone.  Rows with the same key and text count as
+    one document.  A column already named ``removed_lines`` is replaced.
+    """
+    docs = docs.drop("removed_lines")
+    with scratch(docs.sparkSession):
+        gone = stored(_repeated_lines(docs, key, text), "gone", lasting=True)
+
     def rest(every: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_gone"))
         return F.array_join(F.transform(left, lambda n: every[n]), "\n")
 
     kept = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(bound(F.split(text, "\n"), rest))
-    return docs.withColumn("_mark", F.shiftright(_mark(text), 32)).join(stored(gone, "gone").hint("shuffle_hash"), [key, "_mark"], "left").select(
+    return docs.withColumn("_mark", F.shiftright(_mark(text), 32)).join(gone.hint("shuffle_hash"), [key, "_mark"], "left").select(
         *(kept.alias(c) if c == text else F.col(c) for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
