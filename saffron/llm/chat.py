@@ -28,9 +28,10 @@ def unescaped(text: Column) -> Column:
 
 
 def reply_examples(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """Return key, ``example``, ``text``, ``loss_start`` and ``loss_chars``: one row for each reply.
+    """Return key, ``example``, ``text``, ``loss_start``, ``loss_chars`` and ``whole``: one row for each reply.
 
-    ``example`` is the place of the last turn in the text, from 0;
+    ``example`` is the place of the last turn in the text, from 0; ``whole``
+    marks the one example that holds all turns;
     ``loss_start`` counts code points from 0.  Turns come in the order of
     ``turn``, equal ones by role and text; repeated rows are turns too.  Null
     roles and texts count as empty, and a line end in a role becomes a space.
@@ -45,10 +46,11 @@ def reply_examples(turns: DataFrame, key: str = "conv_id", turn: str = "turn", r
     rows = whole.select(key, "every", F.posexplode("every.reply").alias("example", "trainable")).where(
         F.col("trainable") | (F.col("example") == F.size("every") - 1))
     before = F.array_join(F.slice("every.said", F.lit(1), F.col("example")), "")
-    rows = rows.select(key, "example", "trainable", before.alias("before"), F.get("every.said", F.col("example")).alias("last"))
+    whole_text = (F.col("example") == F.size("every") - 1).alias("whole")
+    rows = rows.select(key, "example", "trainable", whole_text, before.alias("before"), F.get("every.said", F.col("example")).alias("last"))
     return rows.select(
         key, "example", F.concat("before", "last").alias("text"), F.char_length("before").alias("loss_start"),
-        F.when(F.col("trainable"), F.char_length("last") - len(END)).otherwise(0).alias("loss_chars"))
+        F.when(F.col("trainable"), F.char_length("last") - len(END)).otherwise(0).alias("loss_chars"), "whole")
 
 
 def read_turns(text: Column) -> Column:
