@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from saffron.llm import bpe, chat, contamination, language, lines, pii, quality, rangecoder, simhash, sketches, tokenfiles
 from saffron.llm.components import components
+from saffron.llm.text import shingle_hashes
 
 COLUMNS = "doc_id long, text string, n_chars long, score string"
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
@@ -248,6 +249,20 @@ def test_sketches_of_short_texts_inside_long_ones(spark):
     assert all(r.same for r in got[:200]) and [r.inside for r in got[201:]] == [1.0, 1.0] and got[-1].like == 1.0
 
 
+def test_likeness_equals_that_of_the_kept_hashes(spark):
+    # made-up texts from few words, so that short runs repeat
+    rng = random.Random(8)
+    texts = ["", "!", *(" ".join(rng.choice("abc") for _ in range(rng.randrange(1, 30))) for _ in range(300))]
+    hashed = F.transform(shingle_hashes(F.col("text")), lambda h: F.shiftright(h, 32))
+    rows = spark.createDataFrame([(t, o) for t, o in zip(texts, texts[1:] + texts[:1])] + [("a b", "a b"), ("a", "b")], "text string, other string")
+    got = rows.select(hashed.alias("a"), F.transform(shingle_hashes(F.col("other")), lambda h: F.shiftright(h, 32)).alias("b"),
+                      sketches.likeness(sketches.sketch(F.col("text"), 4), sketches.sketch(F.col("other"), 4), 4).alias("like")).collect()
+    for r in got:
+        a, b = ({h for h in side if h < -(1 << 30)} for side in (r.a, r.b))
+        kept = len(a & b) / len(a | b) if a | b else float(min(r.a, default=None) == min(r.b, default=None))
+        assert r.like == kept
+
+
 def test_pipeline_keeps_columns(spark, small):
     import corpus_pipeline
 
