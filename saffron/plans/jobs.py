@@ -84,6 +84,38 @@ def remove_resent_lines(spark: SparkSession, root: str) -> DataFrame:
     return resent.monthly_inflation(marked)
 
 
+def load_csv_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """Every record of the CSV exports under ``landing`` with its outcome.
+
+    Loaded records go to the table csv_order_lines, broken ones with their text
+    to csv_quarantine; three loaded rows are printed.
+    """
+    from saffron.session import ensure_checkpoint_dir
+    from saffron.sources import read_table, write_table
+    from saffron.sources.exports import RECORD, load_sales_exports
+
+    ensure_checkpoint_dir(spark)
+    out = output_dir(spark, landing)
+    records = load_sales_exports(spark, landing).checkpoint(eager=True)
+    write_table(records.where("outcome = 'loaded'").drop(RECORD), out, "csv_order_lines")
+    write_table(records.where("outcome != 'loaded'").select("source_file", "outcome", RECORD), out, "csv_quarantine")
+    sales.preview(read_table(spark, out, "csv_order_lines"), 3).show()
+    return records.drop(RECORD)
+
+
+def unify_menu_names(spark: SparkSession, root: str) -> DataFrame:
+    """The unified name of every item and category text; transactions with them go to transactions_unified."""
+    from saffron.operators import naming
+    from saffron.session import ensure_checkpoint_dir
+    from saffron.sources import write_table
+
+    ensure_checkpoint_dir(spark)
+    tx = transactions(spark, root)
+    names = naming.menu_names(tx).checkpoint(eager=True)
+    write_table(naming.with_unified_names(tx, names), output_dir(spark, root), "transactions_unified", ["year"])
+    return names
+
+
 def intake_by_file(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.intake_by_file(read_order_lines(spark, root))
 
@@ -151,6 +183,24 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.items_bought_together(transactions(spark, root))
 
 
+def explain_revenue_change(spark: SparkSession, root: str) -> DataFrame:
+    """Price, volume, mix and range effects in each month's change of revenue."""
+    from saffron.operators import changes
+    from saffron.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return changes.revenue_changes(transactions(spark, root))
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Units and profit per trading day before and after each price change."""
+    from saffron.operators import changes
+    from saffron.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return changes.price_changes(transactions(spark, root))
+
+
 def approx_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_daily_order_counts(transactions(spark, root))
 
