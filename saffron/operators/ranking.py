@@ -12,6 +12,8 @@ bounded by the partition count, not the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,27 +191,51 @@ def class_quotas(counts: list[tuple[int, int]], fraction: float) -> dict[int, in
     return quota
 
 
+def values_at(df: DataFrame, value: str, group: str, ranks: dict[int, int]) -> dict[int, tuple[int, int, int]]:
+    """Per group, the 64-bit ``value`` at a 1-based rank, the rank's place among rows that share it, and their number.
+
+    Each pass counts rows by the next 16 bits of the value, so a group has 65536
+    counts at most and no row is sorted.
+    """
+    found, left = {}, {g: (None, rank) for g, rank in ranks.items()}
+    for shift in (48, 32, 16, 0):
+        if not left:
+            break
+        inside = [(F.col(group) == g) & (F.lit(True) if start is None else F.shiftright(value, shift + 16) == start) for g, (start, _) in left.items()]
+        wanted = F.coalesce(*(F.when(here, rank) for here, (_, rank) in zip(inside, left.values())))
+        bins = df.withColumn("_rank", wanted).where(F.col("_rank").isNotNull()).groupBy(
+            F.col(group).alias("g"), "_rank", F.shiftright(value, shift).alias("bin")).agg(
+            F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        before = F.sum("n").over(Window.partitionBy("g").orderBy("bin")) - F.col("n")
+        for r in bins.withColumn("before", before).where("_rank > before AND _rank <= before + n").collect():
+            left.pop(r["g"])
+            if r["low"] == r["high"]:
+                found[r["g"]] = r["low"], r["_rank"] - r["before"], r["n"]
+            else:
+                left[r["g"]] = r["bin"], r["_rank"] - r["before"]
+    return found
+
+
 def stratified_split(
     df: DataFrame, label: str, test: float = 0.2, seed: int = 42, hash_cols: Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``split`` ('train'/'test') holding out ``test`` of rows per class.
 
-    Within each class rows are ranked by a seeded hash of their values, so
-    identical rows are interchangeable and the split is repeatable.  The rank
-    is a global rank on (label, hash, values), which splits the majority
-    class across tasks instead of windowing it in one.
+    The rows of a class with the lowest seeded hashes of their values are held
+    out.  The hash up to which they go is found by counting; identical rows
+    share theirs, and where the class needs only some of them, their row
+    numbers decide.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = list(hash_cols or [c for c in df.columns if c != label])
-    counts = [(r[0], r[1]) for r in df.groupBy(label).count().collect()]
-    quota = class_quotas(counts, test)
-    below = {}
-    running = 0
-    for lbl, c in sorted(counts):
-        below[lbl] = running
-        running += c
-    ranked = global_rank(df.withColumn("_h", row_hash(cols, seed)), [label, "_h", *cols], alias="_g")
-    offset = F.coalesce(*[F.when(F.col(label) == lbl, F.lit(off)) for lbl, off in below.items()], F.lit(0))
-    limit = F.coalesce(*[F.when(F.col(label) == lbl, F.lit(q)) for lbl, q in quota.items()], F.lit(0))
-    return ranked.withColumn(
-        "split", F.when(F.col("_g") - offset <= limit, "test").otherwise("train")
-    ).drop("_h", "_g")
+    rows = df.withColumns({"_h": row_hash(cols, seed), "_row": F.monotonically_increasing_id()}).checkpoint(eager=True)
+    quota = class_quotas([(r[0], r[1]) for r in rows.groupBy(label).count().collect()], test)
+    cuts = values_at(rows, "_h", label, {lbl: n for lbl, n in quota.items() if n})
+    at_cut = {lbl: (F.col(label) == lbl) & (F.col("_h") == cut) for lbl, (cut, _, _) in cuts.items()}
+    some = {lbl: place for lbl, (_, place, n) in cuts.items() if place < n}
+    last = values_at(rows.where(reduce(or_, (at_cut[lbl] for lbl in some))), "_row", label, some) if some else {}
+    held_out = F.lit(False)
+    for lbl, (cut, _, _) in cuts.items():
+        tied = at_cut[lbl] & (F.col("_row") <= last[lbl][0]) if lbl in last else at_cut[lbl]
+        held_out = held_out | ((F.col(label) == lbl) & (F.col("_h") < cut)) | tied
+    return rows.withColumn("split", F.when(held_out, "test").otherwise("train")).drop("_h", "_row")

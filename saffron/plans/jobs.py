@@ -401,15 +401,10 @@ def model_dir(spark: SparkSession, root: str, name: str) -> str:
     The key covers the folder and the name, size and time of its order_lines
     files, so changed data gets a new model and reruns reuse the old one.
     """
-    import hashlib
-
     from saffron.session import input_key, work_dir
+    from saffron.sources import table_version
 
-    lines = read_order_lines(spark, root)
-    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
-    signature = "|".join(sorted(":".join(map(str, f)) for f in files))
-    digest = hashlib.sha1(signature.encode()).hexdigest()[:12]
-    return work_dir(spark, "models", f"{input_key(root)}-{digest}", name)
+    return work_dir(spark, "models", f"{input_key(root)}-{table_version(spark, root, 'order_lines')}", name)
 
 
 def _cancellation(spark: SparkSession, root: str):

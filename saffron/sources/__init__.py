@@ -12,6 +12,7 @@ from saffron.sources.tables import (
     read_sales_csv,
     read_table,
     table_path,
+    table_version,
     write_table,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "read_sales_csv",
     "read_table",
     "table_path",
+    "table_version",
     "write_table",
 ]

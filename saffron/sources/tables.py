@@ -85,6 +85,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short key that changes with the name, size or time of any file of a table; no file is opened."""
+    files = spark.read.format("binaryFile").load(table_path(root, name)).select(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    return f"{int(files.agg(F.coalesce(F.sum("file"), F.lit(0))).first()[0]) % (1 << 48):012x}"
+
+
 def read_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw order lines, with the declared schema."""
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path(root, "order_lines"))

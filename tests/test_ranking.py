@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,6 +71,18 @@ def test_stratified_split_is_repeatable_and_keeps_shares(spark):
     assert sorted(map(tuple, a.select(key).collect())) == sorted(map(tuple, b.select(key).collect()))
 
 
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 2)), min_size=1, max_size=60))
+def test_split_of_identical_rows_equals_the_lowest_hashes(spark, rows):
+    df = spark.createDataFrame(rows, "x int, y int")
+    counts = Counter(y for _, y in rows)
+    quota = ranking.class_quotas(list(counts.items()), 0.3)
+    hashed = sorted((r.h, r.x, r.y) for r in df.withColumn("h", ranking.row_hash(["x"], 7)).collect())
+    want = Counter((x, y) for label in counts for _, x, y in [r for r in hashed if r[2] == label][: quota[label]])
+    split = ranking.stratified_split(df, "y", 0.3, 7).collect()
+    assert Counter((r.x, r.y) for r in split if r.split == "test") == want and Counter((r.x, r.y) for r in split) == Counter(rows)
+
+
 def test_sample_rows_exact_size_and_repeatable(spark):
     df = spark.range(5000).selectExpr("cast(id as string) as k")
     s1 = {r.k for r in ranking.sample_rows(df, "k", 1000, 42).collect()}
