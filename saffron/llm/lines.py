@@ -130,9 +130,9 @@ def _without(words: Column, place: Column) -> Column:
 
 def _near_lines(docs: DataFrame, lines: DataFrame, copies: DataFrame, key: str, text: str) -> DataFrame:
     """Positions of lines, other than the copies, that have an earlier near line."""
-    each = lines.select("id.a", "at.doc", "at.line", "size", F.explode("keys").alias("key"))
+    each = lines.select("id.a", "at.doc", "at.line", F.explode("keys").alias("key"))
     shared = each.groupBy("key").agg(F.min("a").alias("a"), F.max("a").alias("b")).where("a != b").select("key")
-    keys = each.drop("a").join(shared, "key", "left_semi").select(F.struct("doc", "line").alias("at"), "size", "key")
+    keys = each.drop("a").join(shared, "key", "left_semi").select(F.struct("doc", "line").alias("at"), "key")
     keys = stored(keys.join(copies, "at", "left_anti"), "keys")
     mark = F.shiftright("at.line", 32)
     by_doc = keys.select("at").distinct().groupBy(F.col("at.doc").alias(key), mark.alias("_mark")).agg(F.collect_list("at.line").alias("_lines"))
@@ -164,7 +164,7 @@ def _repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.col(key).alias("doc"), _mark(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("line", "said"))
     said = said.where(F.col("said").rlike(r"\S")).select(F.struct("doc", (F.col("mark") + F.col("line")).alias("line")).alias("at"), _words(F.col("said")).alias("words"))
     lines = stored(said.select("at", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("id"),
-                               F.size("words").alias("size"), F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
+                               F.concat(_halves(F.col("words")), _wide_keys(F.col("words"))).alias("keys")), "lines")
     firsts = lines.groupBy("id").agg(F.min("at").alias("first"))
     copies = stored(lines.select("at", "id").join(firsts, "id").where("at != first").select("at"), "copies")
     return copies.unionByName(_near_lines(docs, lines, copies, key, text)).groupBy(F.col("at.doc").alias(key), F.shiftright("at.line", 32).alias("_mark")).agg(

@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     spark = df.sparkSession
     folder = (None if lasting else _SCRATCH.get()) or f"{shared_dir(spark)}/llm"
     path = f"{folder}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
