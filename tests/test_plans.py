@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from saffron.plans import jobs
 
 
@@ -42,3 +46,13 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(map(tuple, jobs.rfm_scores(spark, small).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("report", [
+    "request_sales_kpis",
+])
+def test_no_table_with_a_row_for_each_request_is_broadcast(spark, small, report):
+    plan = getattr(jobs, report)(spark, small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = re.findall(r"\) BroadcastExchange\s*\nInput \[\d+\]: (.*)", plan)
+    assert sent and not [columns for columns in sent if "request_id" in columns]
