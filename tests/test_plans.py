@@ -53,6 +53,7 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     "request_category_revenue",
     "request_daily_trend",
     "request_monthly_summary",
+    "request_revenue_by_hour",
 ])
 def test_no_table_with_a_row_for_each_request_is_broadcast(spark, small, report):
     plan = getattr(jobs, report)(spark, small)._jdf.queryExecution().explainString(
