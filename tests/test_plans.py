@@ -57,6 +57,7 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     "request_revenue_by_weekday",
     "request_monthly_by_order_type",
     "request_order_type_share",
+    "request_heatmap",
 ])
 def test_no_table_with_a_row_for_each_request_is_broadcast(spark, small, report):
     plan = getattr(jobs, report)(spark, small)._jdf.queryExecution().explainString(
