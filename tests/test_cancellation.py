@@ -43,6 +43,12 @@ def test_equal_lines_are_kept_once(fitted):
     assert cancellation.evaluation(split, fitted[0]).first()[:2] == (800, 200)
 
 
+def test_every_held_out_line_has_a_score(fitted):
+    model, split = fitted
+    scores = cancellation.score_lines(model.model, split.where("split = 'test'"), model.categories)
+    assert sorted(r["count"] for r in scores.groupBy("is_cancelled").count().collect()) == [50, 150]
+
+
 
 def test_auc_counts_copies(spark):
     rows = spark.createDataFrame([(1, 0.9, 3), (1, 0.2, 1), (0, 0.5, 2), (0, 0.1, 4)], "y int, s double, n int")
