@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saffron.ml import cancellation
-from saffron.ml.metrics import roc_auc
+from saffron.ml.metrics import classification_report, roc_auc
 from saffron.operators.ranking import split_counted_rows
 from saffron.sources import ORDER_LINES_SCHEMA
 
@@ -49,6 +49,12 @@ def test_every_held_out_line_has_a_score(fitted):
     assert sorted(r["count"] for r in scores.groupBy("is_cancelled").count().collect()) == [50, 150]
 
 
+def test_report_counts_every_held_out_line(fitted):
+    model, split = fitted
+    scores = cancellation.score_lines(model.model, split.where("split = 'test'"), model.categories)
+    assert [r.support for r in classification_report(scores, "is_cancelled", "predicted").collect()] == [150, 50, 200, 200, 200]
+
+
 
 def test_auc_counts_copies(spark):
     rows = spark.createDataFrame([(1, 0.9, 3), (1, 0.2, 1), (0, 0.5, 2), (0, 0.1, 4)], "y int, s double, n int")
