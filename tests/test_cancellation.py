@@ -55,6 +55,11 @@ def test_report_counts_every_held_out_line(fitted):
     assert [r.support for r in classification_report(scores, "is_cancelled", "predicted").collect()] == [150, 50, 200, 200, 200]
 
 
+def test_importances_follow_the_outcome(fitted):
+    model, _ = fitted
+    found = dict(zip(model.features, model.model.stages[-1].featureImportances.toArray(), strict=True))
+    assert max(found, key=found.get) == "Quantity" and abs(sum(found.values()) - 1) < 1e-9
+
 
 def test_auc_counts_copies(spark):
     rows = spark.createDataFrame([(1, 0.9, 3), (1, 0.2, 1), (0, 0.5, 2), (0, 0.1, 4)], "y int, s double, n int")
