@@ -64,3 +64,12 @@ def test_no_table_with_a_row_for_each_request_is_broadcast(spark, small, report)
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     sent = re.findall(r"\) BroadcastExchange\s*\nInput \[\d+\]: (.*)", plan)
     assert sent and not [columns for columns in sent if "request_id" in columns]
+
+
+def test_forecasts_read_the_lines_once(spark, small, monkeypatch):
+    from saffron.ml import forecast
+    from saffron.plans import jobs
+
+    monkeypatch.setattr(forecast, "build_forecast_model", lambda daily, path: (None, daily))
+    _, split, _, daily = jobs._forecaster(spark, small)
+    assert not split.inputFiles() and not daily.inputFiles()
