@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from saffron.operators import requests, sales
@@ -105,6 +106,22 @@ def test_request_reports_equal_the_report_of_the_range(spark):
         assert sorted(got[name]) == sorted(want[name]) != [], name
 
 
+@pytest.mark.parametrize("report", ["monthly_by_order_type"])
+def test_days_held_for_revenue_do_not_grow_with_filters(spark, monkeypatch, report):
+    held, totals = [], requests.range_totals
+
+    def counted(ranges, days, *args, **kwargs):
+        held.append(days.count())
+        return totals(ranges, days, *args, **kwargs)
+
+    monkeypatch.setattr(requests, "range_totals", counted)
+    lists = [(types, categories) for types in (None, ["Delivery"], ["Collection"]) for categories in (None, ["MAINS"], ["DRINKS"])]
+    rows = [(n, dt.datetime(2023, 4, 1), None, None, types, categories, 7) for n, (types, categories) in enumerate(lists)]
+    for asked in (rows[:1], rows):
+        getattr(requests, f"request_{report}")(spark.createDataFrame(asked, REPORT_REQUESTS_SCHEMA), _lines(spark))
+    assert held[0] == held[1] > 0
+
+
 def _write_exports(spark, folder, rows):
     lines_df(spark, rows).write.mode("append").parquet(folder)
 
