@@ -106,7 +106,7 @@ def test_request_reports_equal_the_report_of_the_range(spark):
         assert sorted(got[name]) == sorted(want[name]) != [], name
 
 
-@pytest.mark.parametrize("report", ["monthly_by_order_type", "revenue_by_weekday"])
+@pytest.mark.parametrize("report", ["monthly_by_order_type", "revenue_by_weekday", "order_type_share"])
 def test_days_held_for_revenue_do_not_grow_with_filters(spark, monkeypatch, report):
     held, totals = [], requests.range_totals
 
