@@ -55,6 +55,21 @@ def test_report_counts_every_held_out_line(fitted):
     assert [r.support for r in classification_report(scores, "is_cancelled", "predicted").collect()] == [150, 50, 200, 200, 200]
 
 
+def test_report_of_counted_rows_equals_that_of_lines(fitted):
+    model, split = fitted
+    test = split.where("split = 'test'")
+    lines, counted = (f(model.model, test, model.categories) for f in (cancellation.score_lines, cancellation.score))
+    assert classification_report(counted, "is_cancelled", "predicted", copies="lines").collect() == \
+        classification_report(lines, "is_cancelled", "predicted").collect()
+
+
+def test_categories_are_found_in_counted_rows(lines, tmp_path, monkeypatch):
+    read, find = [], cancellation.category_values
+    monkeypatch.setattr(cancellation, "category_values", lambda rows: read.append(rows.count()) or find(rows))
+    model, _ = cancellation.build_cancellation_model(lines, str(tmp_path / "model"), trees=2, depth=2)
+    assert read == [40] and model.categories == ["MAINS"]
+
+
 def test_importances_follow_the_outcome(fitted):
     model, _ = fitted
     found = dict(zip(model.features, model.model.stages[-1].featureImportances.toArray(), strict=True))
